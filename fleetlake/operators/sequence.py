@@ -86,14 +86,18 @@ def _previous_bucket_values(last: DataFrame, keys: list[str], cols: list[str],
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
                  bucket: Column, sums: dict[str, Column],
                  summary_fanout: int = 4096) -> DataFrame:
-    """Add each ``sums`` entry as the key's running sum up to and including the row."""
+    """Add each ``sums`` entry as the key's running sum up to and including the row.
+
+    Rows tying with the current row in ``order`` are included (a RANGE frame),
+    so ties get equal totals; ``bucket`` must keep ties in one bucket.
+    """
     keys = list(keys)
     order = [order] if isinstance(order, str) else list(order)
     d = df.withColumn(BUCKET, bucket)
     for name, expr in sums.items():
         d = d.withColumn(f"_x_{name}", expr)
     w_in = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     for name in sums:
         d = d.withColumn(f"_in_{name}", F.sum(f"_x_{name}").over(w_in))
     totals = d.groupBy(*keys, BUCKET).agg(

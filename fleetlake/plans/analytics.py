@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
-from fleetlake.operators import broker, incidents, quality, tracking
+from fleetlake.operators import broker, incidents, joins, quality, tracking
 from fleetlake.operators.ingest import ingest
 from fleetlake.plans.common import all_declared, analytic, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
@@ -126,3 +126,29 @@ def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_completeness(spark: SparkSession, root: str) -> DataFrame:
     return quality.tick_completeness(all_declared(spark, root))
+
+
+def join_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per device tick present in all five feeds."""
+    return joins.join_feeds({f.name: analytic(spark, root, f.name) for f in FEEDS})
+
+
+def approx_distinct_devices_hourly(spark: SparkSession, root: str,
+                                   relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct devices per topic and event-time hour (HyperLogLog++)."""
+    rows = reduce(DataFrame.unionAll, [
+        df.select(F.lit(f"{name}_topic").alias("topic"), "device_id", "timestamp")
+        for name, df in all_declared(spark, root).items()])
+    rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.approx_count_distinct("device_id", relative_error).cast("double")
+        .alias("devices_estimate"))
+
+
+def approx_speed_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Median and 90th-percentile speed per device from mergeable quantile sketches."""
+    p = vehicle_pings(spark, root).where(F.col("speed").isNotNull())
+    q = F.percentile_approx(F.col("speed").cast("double"), [0.5, 0.9], accuracy)
+    return p.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")) \
+        .select("device_id", "readings", F.col("_q")[0].alias("speed_p50"),
+                F.col("_q")[1].alias("speed_p90"))
