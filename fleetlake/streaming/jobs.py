@@ -229,7 +229,9 @@ def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "
     agg = s.groupBy("topic", F.window("timestamp", window).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("status") != "valid", True)).alias("invalid"))
-    out = agg.where(F.col("topic").isNotNull()).select(
+    # Drop the marker's window by its event time: a filter on another column
+    # would be pushed below the watermark and hide the marker from it.
+    out = agg.where(F.col("w.start") < F.lit(END_TIME)).select(
         "topic", F.col("w.start").alias("window_start"), "messages", "invalid")
 
     def run():
