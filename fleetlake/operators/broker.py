@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import hour_start, micros_between
-from fleetlake.operators.quantiles import exact_percentiles
+from fleetlake.operators.quantiles import (percentiles_from_counts, summary_from_counts,
+                                           value_counts)
 from fleetlake.operators.sequence import time_bucket
 
 
@@ -36,17 +37,20 @@ def feed_lag_stats(event_times: DataFrame) -> DataFrame:
     """Delay from event time to broker arrival per topic, with exact percentiles.
 
     ``event_times`` has topic, timestamp (broker) and event_time.
+    Lags are whole microseconds, so every figure comes from one table of
+    per-value counts: the messages are parsed once, and the count table's
+    shuffle is shared by the summary and the percentile steps.
     """
     lags = event_times.where(F.col("event_time").isNotNull()).select(
         "topic", micros_between(F.col("timestamp"), F.col("event_time")).alias("lag_us"))
-    stats = lags.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        (F.min("lag_us") / 1e6).alias("min_lag_s"),
-        (F.max("lag_us") / 1e6).alias("max_lag_s"),
-        (F.avg("lag_us") / 1e6).alias("mean_lag_s"))
-    pct = exact_percentiles(lags, ["topic"], "lag_us", {"p50": 0.5, "p95": 0.95})
+    counts = value_counts(lags, ["topic"], "lag_us")
+    stats = summary_from_counts(counts, ["topic"])
+    pct = percentiles_from_counts(counts, ["topic"], {"p50": 0.5, "p95": 0.95})
     out = stats.join(pct, "topic", "left")
-    return out.select("topic", "messages", "min_lag_s", "max_lag_s", "mean_lag_s",
+    return out.select("topic", F.col("n").alias("messages"),
+                      (F.col("min") / 1e6).alias("min_lag_s"),
+                      (F.col("max") / 1e6).alias("max_lag_s"),
+                      (F.col("mean") / 1e6).alias("mean_lag_s"),
                       (F.col("p50") / 1e6).alias("p50_lag_s"),
                       (F.col("p95") / 1e6).alias("p95_lag_s"))
 

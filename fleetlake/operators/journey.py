@@ -18,8 +18,11 @@ from fleetlake.operators.tracking import arrived
 
 # Route steps used when a route gives none.
 DEFAULT_STEPS = 100
-# Ticks per bucket when splitting one device's ticks for running sums.
+# Ticks per bucket when splitting one device's ticks for running sums, and
+# buckets per upper-level group: a device's tick count has no bound, so the
+# bucket summary is itself split.
 SEQ_BUCKET = 1024
+SEQ_FANOUT = 1024
 
 
 def route_step(routes: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def planned_ticks(routes: DataFrame, ticks: DataFrame, extra: tuple[str, ...] =
         "_n": F.lit(1).cast("long"),
         "_jlat": F.col("jitter_lat"),
         "_jlon": F.col("jitter_lon"),
-    })
+    }, summary_fanout=SEQ_FANOUT)
     t = t.withColumn("event_time", F.timestamp_add("SECOND", F.col("_gap_total"),
                                                    F.col("departed_at")))
     t = t.withColumn("latitude", F.col("origin_lat") + F.col("_n") * F.col("step_lat")

@@ -22,13 +22,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, _v, _c): how often each non-NULL integer value occurs per key."""
+    keys = list(keys)
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
+    return vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def summary_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, min, max and exact mean per key from value counts."""
+    return counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"),
+        (F.sum((F.col("_v") * F.col("_c")).cast("decimal(38,0)"))
+         / F.sum("_c")).cast("double").alias("mean"))
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       percentiles: dict[str, float], shift: int = 20) -> DataFrame:
     """One row per key with a column per percentile: the smallest value v
     such that at least p of the key's non-NULL values are <= v."""
+    return percentiles_from_counts(value_counts(df, keys, value), keys, percentiles, shift)
+
+
+def percentiles_from_counts(counts: DataFrame, keys: Sequence[str],
+                            percentiles: dict[str, float], shift: int = 20) -> DataFrame:
     keys = list(keys)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     counts = counts.withColumn("_b", F.shiftright("_v", shift))
     totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     targets = totals.crossJoin(F.broadcast(

@@ -8,8 +8,12 @@ each key's rows into ordered buckets (by event time or by sequence number):
 1. inside a bucket, an ordinary window over ``(key, bucket)`` does the work;
 2. a per-bucket summary (one row per key and bucket) carries the totals or
    the last values across bucket boundaries;
-3. the summary's own running values are computed the same way, one level
-   up, so even a key with very many buckets is spread over many tasks;
+3. the summary's own running values come from a window over the key's
+   bucket rows; when a key can have very many buckets (sequence numbers
+   without bound), they are computed the same way one level up
+   (``summary_fanout``), so even such a key is spread over many tasks.
+   For time buckets the summary has at most (time span / width) rows per
+   key, and one level suffices;
 4. the carried values are joined back on ``(key, bucket)``.
 
 Results equal the plain window's; only floating-point sums may differ in
@@ -39,7 +43,7 @@ def number_bucket(n: str | Column, width: int) -> Column:
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
                     cols: Sequence[str], prefix: str = "prev_",
-                    summary_fanout: int = 4096) -> DataFrame:
+                    summary_fanout: int | None = None) -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` in the key's previous row by ``order``.
 
     Rows must be unique in ``(keys, order)``; the first row of a key gets NULL.
@@ -64,8 +68,11 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: str, bucket: Colu
 
 
 def _previous_bucket_values(last: DataFrame, keys: list[str], cols: list[str],
-                            fanout: int) -> DataFrame:
+                            fanout: int | None) -> DataFrame:
     """For each (key, bucket), the ``cols`` of the key's previous bucket row."""
+    if fanout is None:
+        w1 = Window.partitionBy(*keys).orderBy(BUCKET)
+        return last.select(*keys, BUCKET, *[F.lag(c).over(w1).alias(f"_prev_{c}") for c in cols])
     up = "_bucket_up"
     s = last.withColumn(up, F.floor(F.col(BUCKET) / F.lit(fanout)).cast("long"))
     w = Window.partitionBy(*keys, up).orderBy(BUCKET)
@@ -85,7 +92,7 @@ def _previous_bucket_values(last: DataFrame, keys: list[str], cols: list[str],
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
                  bucket: Column, sums: dict[str, Column],
-                 summary_fanout: int = 4096) -> DataFrame:
+                 summary_fanout: int | None = None) -> DataFrame:
     """Add each ``sums`` entry as the key's running sum up to and including the row.
 
     Rows tying with the current row in ``order`` are included (a RANGE frame),
@@ -112,8 +119,13 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
 
 
 def _sums_before_bucket(totals: DataFrame, keys: list[str], names: list[str],
-                        fanout: int) -> DataFrame:
+                        fanout: int | None) -> DataFrame:
     """For each (key, bucket), the sums over all earlier buckets of the key."""
+    if fanout is None:
+        w1 = (Window.partitionBy(*keys).orderBy(BUCKET)
+              .rowsBetween(Window.unboundedPreceding, -1))
+        return totals.select(*keys, BUCKET, *[
+            F.coalesce(F.sum(f"_t_{n}").over(w1), F.lit(0)).alias(f"_b_{n}") for n in names])
     up = "_bucket_up"
     s = totals.withColumn(up, F.floor(F.col(BUCKET) / F.lit(fanout)).cast("long"))
     w = (Window.partitionBy(*keys, up).orderBy(BUCKET)

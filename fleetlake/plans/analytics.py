@@ -13,35 +13,41 @@ from fleetlake.operators.ingest import ingest
 from fleetlake.plans.common import all_declared, analytic, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
 
+POSITION = ("latitude", "longitude")
+POSITION_SPEED = ("latitude", "longitude", "speed")
+DEVICE_TIME = ("device_id", "timestamp")
+
 
 def tick_gap_check(spark: SparkSession, root: str, max_gap_s: float = 120.0) -> DataFrame:
-    return tracking.tick_gap_check(vehicle_pings(spark, root), max_gap_s)
+    return tracking.tick_gap_check(vehicle_pings(spark, root, ()), max_gap_s)
 
 
 def device_trip_summary(spark: SparkSession, root: str) -> DataFrame:
-    return tracking.device_trip_summary(vehicle_pings(spark, root))
+    return tracking.device_trip_summary(vehicle_pings(spark, root, POSITION_SPEED))
 
 
 def latest_device_position(spark: SparkSession, root: str) -> DataFrame:
-    return tracking.latest_device_position(vehicle_pings(spark, root))
+    return tracking.latest_device_position(vehicle_pings(spark, root, POSITION_SPEED))
 
 
 def device_sessions(spark: SparkSession, root: str, gap_s: float = 600.0) -> DataFrame:
-    return tracking.device_sessions(vehicle_pings(spark, root), gap_s)
+    return tracking.device_sessions(vehicle_pings(spark, root, ()), gap_s)
 
 
 def vehicle_density_grid(spark: SparkSession, root: str) -> DataFrame:
-    return tracking.vehicle_density_grid(vehicle_pings(spark, root))
+    return tracking.vehicle_density_grid(vehicle_pings(spark, root, POSITION))
 
 
 def arrival_summary(spark: SparkSession, root: str) -> DataFrame:
-    return tracking.arrival_summary(tables.routes(spark, root), vehicle_pings(spark, root))
+    return tracking.arrival_summary(tables.routes(spark, root),
+                                    vehicle_pings(spark, root, POSITION))
 
 
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return tracking.device_daily_summary(vehicle_pings(spark, root),
-                                         analytic(spark, root, "weather"),
-                                         analytic(spark, root, "emergency"))
+    return tracking.device_daily_summary(
+        vehicle_pings(spark, root, ("speed",)),
+        analytic(spark, root, "weather", ("device_id", "timestamp", "temperature_celsius")),
+        analytic(spark, root, "emergency", ("device_id", "timestamp", "id")))
 
 
 def feed_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +72,7 @@ def _event_times_narrow(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for f in FEEDS:
         rows = ingest(m.withColumnRenamed("timestamp", "_broker_ts"), f, "declared",
-                      keep=("topic", "_broker_ts"))
+                      keep=("topic", "_broker_ts"), columns=("timestamp",))
         parts.append(rows.select("topic", F.col("_broker_ts").alias("timestamp"),
                                  F.col("timestamp").alias("event_time")))
     return reduce(DataFrame.unionAll, parts)
@@ -77,35 +83,44 @@ def dedup_resent_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_hourly_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.weather_hourly_by_condition(analytic(spark, root, "weather"))
+    return incidents.weather_hourly_by_condition(analytic(spark, root, "weather", (
+        "timestamp", "condition", "temperature_celsius", "humidity_percent", "precipitation_mm",
+        "air_quality_index")))
 
 
 def air_quality_sliding_windows(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.air_quality_sliding_windows(analytic(spark, root, "weather"))
+    return incidents.air_quality_sliding_windows(
+        analytic(spark, root, "weather", ("device_id", "timestamp", "air_quality_index")))
 
 
 def incident_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.incident_counts_rollup(analytic(spark, root, "emergency"))
+    return incidents.incident_counts_rollup(
+        analytic(spark, root, "emergency", ("type", "severity", "status")))
 
 
 def incidents_by_weather_condition(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.incidents_by_weather_condition(analytic(spark, root, "emergency"),
-                                                    analytic(spark, root, "weather"))
+    return incidents.incidents_by_weather_condition(
+        analytic(spark, root, "emergency", ("id", "device_id", "timestamp", "type")),
+        analytic(spark, root, "weather", ("device_id", "timestamp", "condition")))
 
 
 def top_devices_by_incidents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return incidents.top_devices_by_incidents(analytic(spark, root, "emergency"), k)
+    return incidents.top_devices_by_incidents(
+        analytic(spark, root, "emergency", ("device_id", "id")), k)
 
 
 def camera_record_counts(spark: SparkSession, root: str) -> DataFrame:
-    return incidents.camera_record_counts(parsed(spark, root, "traffic", "declared"))
+    return incidents.camera_record_counts(parsed(
+        spark, root, "traffic", "declared", columns=("camera_id", "id", "device_id", "timestamp")))
 
 
 def reading_range_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.reading_range_check({
-        "vehicle": analytic(spark, root, "vehicle"),
-        "gps": parsed(spark, root, "gps", "declared"),
-        "weather": analytic(spark, root, "weather")})
+        "vehicle": analytic(spark, root, "vehicle", ("speed",)),
+        "gps": parsed(spark, root, "gps", "declared", columns=("speed",)),
+        "weather": analytic(spark, root, "weather", (
+            "temperature_celsius", "humidity_percent", "precipitation_mm", "wind_speed_kmh",
+            "air_quality_index"))})
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -115,17 +130,17 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def device_id_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.device_id_variants(
-        quality.device_rows(list(all_declared(spark, root).values())))
+        quality.device_rows(list(all_declared(spark, root, DEVICE_TIME).values())))
 
 
 def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
     return quality.unregistered_devices(
-        quality.device_rows(list(all_declared(spark, root).values())),
+        quality.device_rows(list(all_declared(spark, root, DEVICE_TIME).values())),
         tables.routes(spark, root))
 
 
 def tick_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return quality.tick_completeness(all_declared(spark, root))
+    return quality.tick_completeness(all_declared(spark, root, DEVICE_TIME))
 
 
 def join_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +153,7 @@ def approx_distinct_devices_hourly(spark: SparkSession, root: str,
     """Estimated distinct devices per topic and event-time hour (HyperLogLog++)."""
     rows = reduce(DataFrame.unionAll, [
         df.select(F.lit(f"{name}_topic").alias("topic"), "device_id", "timestamp")
-        for name, df in all_declared(spark, root).items()])
+        for name, df in all_declared(spark, root, DEVICE_TIME).items()])
     rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
     return rows.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
         F.approx_count_distinct("device_id", relative_error).cast("double")
@@ -147,7 +162,7 @@ def approx_distinct_devices_hourly(spark: SparkSession, root: str,
 
 def approx_speed_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th-percentile speed per device from mergeable quantile sketches."""
-    p = vehicle_pings(spark, root).where(F.col("speed").isNotNull())
+    p = vehicle_pings(spark, root, ("speed",)).where(F.col("speed").isNotNull())
     q = F.percentile_approx(F.col("speed").cast("double"), [0.5, 0.9], accuracy)
     return p.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")) \
         .select("device_id", "readings", F.col("_q")[0].alias("speed_p50"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import FEEDS, Feed, feed_by_name
 from fleetlake.operators.ingest import ingest
-from fleetlake.operators.pings import pings
+from fleetlake.operators.pings import PING_VALUES, pings
 from fleetlake.session import use_utc
 from fleetlake.sources import tables
 
@@ -17,19 +17,24 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed(spark: SparkSession, root: str, feed: str | Feed, profile: str = "declared",
-           source_zone: str = "UTC") -> DataFrame:
+           source_zone: str = "UTC", columns: tuple[str, ...] | None = None) -> DataFrame:
     f = feed_by_name(feed) if isinstance(feed, str) else feed
-    return ingest(messages(spark, root), f, profile, source_zone)
+    return ingest(messages(spark, root), f, profile, source_zone, columns=columns)
 
 
-def analytic(spark: SparkSession, root: str, feed: str) -> DataFrame:
+def analytic(spark: SparkSession, root: str, feed: str,
+             columns: tuple[str, ...] | None = None) -> DataFrame:
     """A feed parsed as the analytic plans read it (complete profile)."""
-    return parsed(spark, root, feed, "complete")
+    return parsed(spark, root, feed, "complete", columns=columns)
 
 
-def all_declared(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {f.name: parsed(spark, root, f, "declared") for f in FEEDS}
+def all_declared(spark: SparkSession, root: str,
+                 columns: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    return {f.name: parsed(spark, root, f, "declared", columns=columns) for f in FEEDS}
 
 
-def vehicle_pings(spark: SparkSession, root: str) -> DataFrame:
-    return pings(analytic(spark, root, "vehicle"))
+def vehicle_pings(spark: SparkSession, root: str,
+                  values: tuple[str, ...] = PING_VALUES) -> DataFrame:
+    """Pings with the given value columns (the id always takes part in the choice)."""
+    cols = ("id", "device_id", "timestamp", *[v for v in values if v != "id"])
+    return pings(analytic(spark, root, "vehicle", cols), values)

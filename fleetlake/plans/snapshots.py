@@ -28,7 +28,7 @@ def snapshot_fallback(spark: SparkSession, root: str,
 
 
 def snapshot_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return snaps.snapshot_orphans(parsed(spark, root, "traffic", "declared"),
+    return snaps.snapshot_orphans(parsed(spark, root, "traffic", "declared", columns=("snapshot",)),
                                   tables.snapshots(spark, root))
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fleetlake.feeds import EMERGENCY, FEEDS, VEHICLE, WEATHER, Feed
+from fleetlake.feeds import EMERGENCY, FEEDS, VEHICLE, WEATHER
 from fleetlake.operators.audit import audit_messages
+from fleetlake.operators.ingest import parse_records
 from fleetlake.operators.incidents import weather_window_aggregates
 from fleetlake.operators.joins import join_feeds
 from fleetlake.operators.tracking import arrived
@@ -349,66 +350,80 @@ LATE_COLUMNS = ("feed string, topic string, partition int, offset bigint, "
                 "watermark timestamp, behind_s double")
 
 
-def _late_split(spark: SparkSession, feed: Feed, lake: LakeLayout, delay_s: float):
-    """foreachBatch: land on-time rows, divert rows behind the watermark.
+def _late_split(spark: SparkSession, lake: LakeLayout, delay_s: float):
+    """foreachBatch: land on-time rows per feed, divert rows behind the watermark.
 
-    The watermark of a batch is the largest event time of all earlier
-    batches minus the delay, as Spark's own watermark; it is read from a
-    per-batch progress table, so a retried batch recomputes the same split.
+    A feed's watermark for a batch is the largest event time of its earlier
+    batches minus the delay, as Spark's own watermark.  It is read from a
+    per-batch progress table (one small row per topic), so a retried batch
+    recomputes the same split and overwrites its own output.
     """
-    data = lake.data(feed)
-    late = f"{lake.root}/late/{feed.table}"
-    progress = f"{lake.root}/progress/{feed.table}"
+    progress = f"{lake.root}/progress"
+    late = f"{lake.root}/late"
 
     def process(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            prev = None
+            marks = {}
             if batch_id > 0 and _has_batches(spark, progress):
-                prev = (spark.read.schema("max_event_time timestamp, batch_id long")
-                        .parquet(progress).where(F.col("batch_id") < batch_id)
-                        .agg(F.max("max_event_time")).first()[0])
-            if prev is not None:
-                wm = F.lit(prev) - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
-                is_late = F.col("timestamp").isNotNull() & (F.col("timestamp") < wm)
-            else:
-                wm = F.lit(None).cast("timestamp")
-                is_late = F.lit(False)
-            write_batch(df.where(~is_late).select(*feed.columns("declared")), data, batch_id)
-            write_batch(df.where(is_late).select(
-                F.lit(feed.name).alias("feed"), "topic", "partition", "offset",
-                "broker_timestamp", "id", "device_id", "timestamp", wm.alias("watermark"),
-                ((F.unix_micros(wm) - F.unix_micros("timestamp")) / 1e6).alias("behind_s")),
-                late, batch_id)
-            write_batch(df.agg(F.max("timestamp").alias("max_event_time")), progress, batch_id)
+                # At most one row per topic reaches the driver.
+                marks = {r.topic: r.wm for r in (
+                    spark.read.schema("topic string, max_event_time timestamp, batch_id long")
+                    .parquet(progress).where(F.col("batch_id") < batch_id)
+                    .groupBy("topic").agg(F.max("max_event_time").alias("wm")).collect())}
+            late_parts, progress_parts = [], []
+            for f in FEEDS:
+                rows = parse_records(df.where(F.col("topic") == f.topic), f, "declared",
+                                     keep=("topic", "partition", "offset", "broker_timestamp"))
+                prev = marks.get(f.topic)
+                if prev is not None:
+                    wm = F.lit(prev) - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
+                    is_late = F.col("timestamp").isNotNull() & (F.col("timestamp") < wm)
+                else:
+                    wm, is_late = F.lit(None).cast("timestamp"), F.lit(False)
+                write_batch(rows.where(~is_late).select(*f.columns("declared")),
+                            lake.data(f), batch_id)
+                late_parts.append(rows.where(is_late).select(
+                    F.lit(f.name).alias("feed"), "topic", "partition", "offset",
+                    "broker_timestamp", "id", "device_id", "timestamp", wm.alias("watermark"),
+                    ((F.unix_micros(wm) - F.unix_micros("timestamp")) / 1e6).alias("behind_s")))
+                progress_parts.append(rows.agg(F.max("timestamp").alias("max_event_time"))
+                                      .select(F.lit(f.topic).alias("topic"), "max_event_time"))
+            write_batch(_union(late_parts), late, batch_id)
+            write_batch(_union(progress_parts), progress, batch_id)
         finally:
             df.unpersist()
 
     return process
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def land_with_late_side_output(spark: SparkSession, source: str, lake: LakeLayout,
                                delay_s: float = 120.0, max_files_per_trigger: int | None = None,
                                trigger: str | None = None) -> DataFrame:
-    """Land the five feeds; rows behind the two-minute watermark go to a side table."""
-    queries = []
-    for f in FEEDS:
-        rows = feed_stream(spark, source, f, keep=("topic", "partition", "offset"),
+    """Land the five feeds; rows behind the two-minute watermark go to a side table.
+
+    One query reads all five topics and splits each micro-batch by feed.
+    """
+    use_utc(spark)
+    msgs = read_log_stream(spark, source, [f.topic for f in FEEDS],
                            max_files_per_trigger=max_files_per_trigger)
-        w = (rows.writeStream.option("checkpointLocation", lake.checkpoint(f))
-             .foreachBatch(_late_split(spark, f, lake, delay_s)))
-        queries.append(with_trigger(w, trigger).start())
-    run_to_end(queries)
+    msgs = msgs.withColumnRenamed("timestamp", "broker_timestamp")
+    w = (msgs.writeStream.option("checkpointLocation", f"{lake.root}/checkpoints/all_feeds")
+         .foreachBatch(_late_split(spark, lake, delay_s)))
+    run_to_end([with_trigger(w, trigger).start()])
     return read_late_rows(spark, lake)
 
 
 def read_late_rows(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     """The side table: every row that arrived behind its feed's watermark."""
-    parts = [read_batches(spark, f"{lake.root}/late/{f.table}", LATE_COLUMNS) for f in FEEDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_batches(spark, f"{lake.root}/late", LATE_COLUMNS)
 
 
 def _has_batches(spark: SparkSession, table: str) -> bool:

@@ -56,3 +56,15 @@ def test_exact_percentiles_equal_sorting(spark):
         import math
         want = (vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1])
         assert got[key] == want
+
+
+def test_single_level_summary_equals_plain_window(spark):
+    df = spark.createDataFrame(_rows(), "k string, t long, v double").dropDuplicates(["k", "t"])
+    got = previous_values(df, ["k"], "t", number_bucket("t", 16), ["v"])
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("v").over(w).alias("pv"))
+    assert got.join(want, ["k", "t"]).where(~F.col("prev_v").eqNullSafe(F.col("pv"))).count() == 0
+    sums = running_sums(df, ["k"], "t", number_bucket("t", 16), {"n": F.lit(1).cast("long")})
+    w2 = w.rangeBetween(Window.unboundedPreceding, 0)
+    want2 = df.select("k", "t", F.count(F.lit(1)).over(w2).alias("wn"))
+    assert sums.join(want2, ["k", "t"]).where("n != wn").count() == 0
