@@ -3,7 +3,8 @@
 Each message is checked against its feed's producer contract: the expected
 keys (exact case), no unknown keys, and the JSON type of every value.  The
 value is parsed once into Spark's VARIANT type, which keeps each field's
-JSON type, so the checks are plain column expressions.
+JSON type, so the checks are plain column expressions.  A value with
+duplicate keys does not parse into VARIANT and counts as unparseable.
 """
 
 from __future__ import annotations
@@ -14,59 +15,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, Feed
-from fleetlake.functions.json_fields import parse_options, payload_text
+from fleetlake.functions.json_fields import EVENT_TIME_FORMAT, payload_text
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.variant_get(v, f"$.{key}", "variant") if key.isidentifier() else \
-        F.variant_get(v, f"$['{key}']", "variant")
-
-
-def _type_ok(kind: str, field: Column, value_text: Column) -> Column:
-    """Whether a non-null field value has the JSON type ``kind`` asks for."""
+def _type_ok(kind: Column, field: Column) -> Column:
+    """Whether a non-null field value (a VARIANT) has the JSON type ``kind`` asks for:
+    "integer", "number", "position" (two numbers), "timestamp" (readable as an
+    event time: epoch seconds or text in the accepted form) or "string"."""
     t = F.schema_of_variant(field)
     is_int = (t == "BIGINT") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|3[0-8]),0\)$")
     is_number = is_int | t.startswith("DECIMAL") | (t == "DOUBLE")
-    if kind == "integer":
-        return is_int
-    if kind == "number":
-        return is_number
-    if kind == "position":
-        elems = F.try_variant_get(field, "$", "array<variant>")
-        return (t.rlike(r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$")
-                & (F.array_size(elems) == 2)
-                & ~F.exists(elems, lambda e: F.is_variant_null(e)))
-    if kind == "timestamp":
-        return F.from_json(value_text, "timestamp timestamp", parse_options()) \
-            .getField("timestamp").isNotNull()
-    return t == "STRING"
+    elems = F.try_variant_get(field, "$", "array<variant>")
+    is_position = (t.rlike(r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$")
+                   & (F.array_size(elems) == 2)
+                   & ~F.exists(elems, lambda e: F.is_variant_null(e)))
+    text = F.try_variant_get(field, "$", "string")
+    is_time = (t == "BIGINT") | ((t == "STRING") & F.try_to_timestamp(
+        text, F.lit(EVENT_TIME_FORMAT)).isNotNull())
+    return (F.when(kind == "integer", is_int).when(kind == "number", is_number)
+            .when(kind == "position", is_position).when(kind == "timestamp", is_time)
+            .otherwise(t == "STRING"))
 
 
 def audit_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """topic, partition, offset, status and sorted problems for one feed's messages."""
+    """topic, partition, offset, status and sorted problems for one feed's messages.
+
+    The value is parsed once, into a VARIANT object viewed as a map from key
+    to VARIANT value; keys, presence and JSON types all come from that map.
+    The per-key check is one lambda over the feed's (key, kind) list, which
+    keeps the expression small however many keys a feed has.
+    """
     m = messages.where(F.col("topic") == F.lit(feed.topic))
-    text = payload_text("value")
     m = m.select("topic", "partition", "offset", "timestamp", "key", "value",
-                 text.alias("_text"))
-    m = m.withColumn("_v", F.try_parse_json("_text"))
-    m = m.withColumn("_keys", F.array_distinct(F.json_object_keys("_text")))
-    v = F.col("_v")
+                 payload_text("value").alias("_text"))
+    m = m.withColumn("_m", F.try_variant_get(F.try_parse_json("_text"), "$",
+                                             "map<string,variant>"))
+    obj = F.col("_m")
     kinds = dict(feed.key_types)
-    problems = []
-    for key in feed.producer_keys:
-        fld = _field(v, key)
+    spec = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(kinds.get(k, "string")).alias("kind"))
+                     for k in feed.producer_keys])
+
+    def problem(e: Column) -> Column:
+        fld = F.try_element_at(obj, e["k"])
         present = fld.isNotNull() & ~F.is_variant_null(fld)
-        problems.append(F.when(~present, F.lit(f"missing:{key}")))
-        ok = _type_ok(kinds.get(key, "string"), fld, F.col("_text"))
-        problems.append(F.when(present & ~ok, F.lit(f"type:{key}")))
+        return (F.when(~present, F.concat(F.lit("missing:"), e["k"]))
+                .when(~_type_ok(e["kind"], fld), F.concat(F.lit("type:"), e["k"])))
+
+    found = F.array_compact(F.transform(spec, problem))
     expected = F.array(*[F.lit(k) for k in feed.producer_keys])
-    unknown = F.transform(F.array_except(F.col("_keys"), expected),
+    unknown = F.transform(F.array_except(F.map_keys(obj), expected),
                           lambda k: F.concat(F.lit("unknown:"), k))
-    found = F.array_compact(F.array(*problems))
     all_problems = F.array_sort(F.array_distinct(F.concat(found, unknown)))
     no_value = F.col("value").isNull() | (F.length("value") == 0)
-    parseable = (F.is_valid_utf8("_text") & F.col("_keys").isNotNull() & v.isNotNull()
-                 & F.schema_of_variant(v).startswith("OBJECT"))
+    parseable = F.is_valid_utf8("_text") & obj.isNotNull()
     status = (F.when(no_value, F.lit("no_value"))
               .when(~parseable, F.lit("unparseable"))
               .when(F.array_size(all_problems) == 0, F.lit("valid"))

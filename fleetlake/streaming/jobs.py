@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -363,6 +364,7 @@ def _late_split(spark: SparkSession, lake: LakeLayout, delay_s: float):
 
     def process(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
+        parsed = []
         try:
             marks = {}
             if batch_id > 0 and _has_batches(spark, progress):
@@ -371,27 +373,37 @@ def _late_split(spark: SparkSession, lake: LakeLayout, delay_s: float):
                     spark.read.schema("topic string, max_event_time timestamp, batch_id long")
                     .parquet(progress).where(F.col("batch_id") < batch_id)
                     .groupBy("topic").agg(F.max("max_event_time").alias("wm")).collect())}
-            late_parts, progress_parts = [], []
+            late_parts, progress_parts, writes = [], [], []
             for f in FEEDS:
-                rows = parse_records(df.where(F.col("topic") == f.topic), f, "declared",
-                                     keep=("topic", "partition", "offset", "broker_timestamp"))
                 prev = marks.get(f.topic)
                 if prev is not None:
                     wm = F.lit(prev) - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
                     is_late = F.col("timestamp").isNotNull() & (F.col("timestamp") < wm)
                 else:
                     wm, is_late = F.lit(None).cast("timestamp"), F.lit(False)
-                write_batch(rows.where(~is_late).select(*f.columns("declared")),
-                            lake.data(f), batch_id)
-                late_parts.append(rows.where(is_late).select(
+                rows = parse_records(df.where(F.col("topic") == f.topic), f, "declared",
+                                     keep=("topic", "partition", "offset", "broker_timestamp"))
+                rows = rows.withColumn("_late", is_late).withColumn("_wm", wm).persist()
+                parsed.append(rows)
+                writes.append((rows.where(~F.col("_late")).select(*f.columns("declared")),
+                               lake.data(f)))
+                late_parts.append(rows.where(F.col("_late")).select(
                     F.lit(f.name).alias("feed"), "topic", "partition", "offset",
-                    "broker_timestamp", "id", "device_id", "timestamp", wm.alias("watermark"),
-                    ((F.unix_micros(wm) - F.unix_micros("timestamp")) / 1e6).alias("behind_s")))
+                    "broker_timestamp", "id", "device_id", "timestamp",
+                    F.col("_wm").alias("watermark"),
+                    ((F.unix_micros("_wm") - F.unix_micros("timestamp")) / 1e6).alias("behind_s")))
                 progress_parts.append(rows.agg(F.max("timestamp").alias("max_event_time"))
                                       .select(F.lit(f.topic).alias("topic"), "max_event_time"))
-            write_batch(_union(late_parts), late, batch_id)
-            write_batch(_union(progress_parts), progress, batch_id)
+            writes.append((_union(late_parts), late))
+            writes.append((_union(progress_parts), progress))
+            # The seven writes are independent Spark jobs; run them side by side.
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for fut in [pool.submit(write_batch, out, table, batch_id)
+                            for out, table in writes]:
+                    fut.result()
         finally:
+            for rows in parsed:
+                rows.unpersist()
             df.unpersist()
 
     return process

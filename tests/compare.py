@@ -14,6 +14,8 @@ def _norm(v):
         return None
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        return int(v)
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()

@@ -3,11 +3,20 @@ import os
 import duckdb
 import pytest
 
-from fleetlake.plans import journey, analytics, snapshots
+from fleetlake.plans import analytics, ingest, journey, snapshots
 from fleetlake.plans.oracles import oracle_queries
 from tests.compare import assert_same_rows, rows_of
 
 QUERIES = {
+    "ingest_vehicle": ingest.ingest_vehicle,
+    "ingest_gps": ingest.ingest_gps,
+    "ingest_traffic": ingest.ingest_traffic,
+    "ingest_weather": ingest.ingest_weather,
+    "ingest_emergency": ingest.ingest_emergency,
+    "ingest_vehicle_complete": ingest.ingest_vehicle_complete,
+    "ingest_traffic_complete": ingest.ingest_traffic_complete,
+    "ingest_weather_complete": ingest.ingest_weather_complete,
+    "ingest_emergency_complete": ingest.ingest_emergency_complete,
     "delivery_summary": analytics.delivery_summary,
     "feed_volume_hourly": analytics.feed_volume_hourly,
     "dedup_resent_messages": analytics.dedup_resent_messages,
