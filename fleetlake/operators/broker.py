@@ -9,6 +9,7 @@ from fleetlake.functions.times import hour_start, micros_between
 from fleetlake.operators.quantiles import (percentiles_from_counts, summary_from_counts,
                                            value_counts)
 from fleetlake.operators.sequence import time_bucket
+from fleetlake.sources.staging import stage
 
 
 def delivery_summary(messages: DataFrame) -> DataFrame:
@@ -33,17 +34,21 @@ def feed_volume_hourly(messages: DataFrame) -> DataFrame:
     )
 
 
-def feed_lag_stats(event_times: DataFrame) -> DataFrame:
+def feed_lag_stats(event_times: DataFrame, staged: bool = False) -> DataFrame:
     """Delay from event time to broker arrival per topic, with exact percentiles.
 
     ``event_times`` has topic, timestamp (broker) and event_time.
     Lags are whole microseconds, so every figure comes from one table of
     per-value counts: the messages are parsed once, and the count table's
-    shuffle is shared by the summary and the percentile steps.
+    shuffle feeds the summary and the percentile steps.  With ``staged`` the
+    count table (bounded by the number of distinct lags) is written once, so
+    the log is not parsed again for each step.
     """
     lags = event_times.where(F.col("event_time").isNotNull()).select(
         "topic", micros_between(F.col("timestamp"), F.col("event_time")).alias("lag_us"))
     counts = value_counts(lags, ["topic"], "lag_us")
+    if staged:
+        counts = stage(counts, "lag-counts")
     stats = summary_from_counts(counts, ["topic"])
     pct = percentiles_from_counts(counts, ["topic"], {"p50": 0.5, "p95": 0.95})
     out = stats.join(pct, "topic", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.sequence import number_bucket, running_sums
 from fleetlake.operators.tracking import arrived
+from fleetlake.sources.staging import stage
 
 # Route steps used when a route gives none.
 DEFAULT_STEPS = 100
@@ -93,8 +94,13 @@ def cut_at_arrival(t: DataFrame) -> DataFrame:
 
 def trip_until_arrival(routes: DataFrame, ticks: DataFrame,
                        extra: tuple[str, ...] = ()) -> DataFrame:
+    """Ticks before each device's first arrival.
+
+    The flagged ticks feed both the first-arrival aggregate and the cut, so
+    they are staged once instead of running the bucketed sums twice.
+    """
     t = with_arrival(planned_ticks(routes, ticks, extra).where(F.col("step_lat").isNotNull()))
-    return cut_at_arrival(t)
+    return cut_at_arrival(stage(t, "flagged-ticks"))
 
 
 def trip_rows(routes: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import strip_space
+from fleetlake.sources.staging import stage
 
 # Inclusive ranges the producers promise, per feed and field.
 READING_RANGES = (
@@ -73,7 +74,9 @@ def device_id_variants(rows: DataFrame) -> DataFrame:
     """Raw device ids that normalise (trim, upper-case) to the same id as another."""
     per_id = rows.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("rows"))
-    per_id = per_id.withColumn("normalized_id", F.upper(strip_space(F.col("device_id"))))
+    # One row per raw id: small, and read by both branches below.
+    per_id = stage(per_id.withColumn("normalized_id", F.upper(strip_space(F.col("device_id")))),
+                   "device-ids")
     shared = (per_id.groupBy("normalized_id").agg(F.count(F.lit(1)).alias("_ids"))
               .where(F.col("_ids") > 1).select("normalized_id"))
     return per_id.join(shared, "normalized_id").select("normalized_id", "device_id", "rows")

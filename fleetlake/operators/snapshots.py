@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.snapshots import (chosen_image, chosen_source, named_image,
                                            snapshot_key, snapshot_url)
+from fleetlake.sources.staging import stage
 
 CONTENT_TYPE = "image/jpeg"
 
@@ -48,8 +49,9 @@ def snapshot_objects(snapshots: DataFrame, bucket: str, region: str,
 def snapshot_orphans(traffic: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Records naming no stored image, and stored images named by no record."""
     named = traffic.select(named_image(F.col("snapshot")).alias("image_id"))
-    counts = named.groupBy("image_id").agg(F.count(F.lit(1)).alias("traffic_records"))
-    stored = snapshots.select(F.col("id").alias("image_id")).distinct()
+    counts = stage(named.groupBy("image_id").agg(F.count(F.lit(1)).alias("traffic_records")),
+                   "named-images")
+    stored = stage(snapshots.select(F.col("id").alias("image_id")).distinct(), "stored-images")
     found = counts.where(F.col("image_id").isNotNull())
     missing = found.join(stored, "image_id", "left_anti").select(
         F.lit("missing_image").alias("kind"), "image_id", "traffic_records")

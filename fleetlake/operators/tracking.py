@@ -17,8 +17,10 @@ from fleetlake.functions.geo import grid_cell, haversine_km
 from fleetlake.functions.times import hour_start, seconds_between, utc_date
 from fleetlake.operators.sequence import previous_values, running_sums, time_bucket
 
-# Width of the time buckets that split one device's readings, in seconds.
-DEFAULT_BUCKET_SECONDS = 3600
+# Width of the time buckets that split one device's readings, in seconds: a
+# device holding a third of all rows still gives bounded tasks, and the bucket
+# summary stays at most 2,016 rows per device and week.
+DEFAULT_BUCKET_SECONDS = 300
 
 
 def tick_gap_check(pings: DataFrame, max_gap_s: float = 120.0,

@@ -12,6 +12,7 @@ from fleetlake.operators import broker, incidents, joins, quality, tracking
 from fleetlake.operators.ingest import ingest
 from fleetlake.plans.common import all_declared, analytic, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
+from fleetlake.sources.staging import stage
 
 POSITION = ("latitude", "longitude")
 POSITION_SPEED = ("latitude", "longitude", "speed")
@@ -19,11 +20,12 @@ DEVICE_TIME = ("device_id", "timestamp")
 
 
 def tick_gap_check(spark: SparkSession, root: str, max_gap_s: float = 120.0) -> DataFrame:
-    return tracking.tick_gap_check(vehicle_pings(spark, root, ()), max_gap_s)
+    return tracking.tick_gap_check(stage(vehicle_pings(spark, root, ()), "pings"), max_gap_s)
 
 
 def device_trip_summary(spark: SparkSession, root: str) -> DataFrame:
-    return tracking.device_trip_summary(vehicle_pings(spark, root, POSITION_SPEED))
+    return tracking.device_trip_summary(
+        stage(vehicle_pings(spark, root, POSITION_SPEED), "pings"))
 
 
 def latest_device_position(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +33,7 @@ def latest_device_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_sessions(spark: SparkSession, root: str, gap_s: float = 600.0) -> DataFrame:
-    return tracking.device_sessions(vehicle_pings(spark, root, ()), gap_s)
+    return tracking.device_sessions(stage(vehicle_pings(spark, root, ()), "pings"), gap_s)
 
 
 def vehicle_density_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,7 @@ def vehicle_density_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_summary(spark: SparkSession, root: str) -> DataFrame:
     return tracking.arrival_summary(tables.routes(spark, root),
-                                    vehicle_pings(spark, root, POSITION))
+                                    stage(vehicle_pings(spark, root, POSITION), "pings"))
 
 
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -59,11 +61,12 @@ def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_lag_stats(spark: SparkSession, root: str) -> DataFrame:
-    return broker.feed_lag_stats(_event_times_narrow(spark, root))
+    return broker.feed_lag_stats(_event_times_narrow(spark, root), staged=True)
 
 
 def late_message_report(spark: SparkSession, root: str, delay_s: float = 120.0) -> DataFrame:
-    return broker.late_message_report(_event_times_narrow(spark, root), delay_s)
+    return broker.late_message_report(stage(_event_times_narrow(spark, root), "event-times"),
+                                      delay_s)
 
 
 def _event_times_narrow(spark: SparkSession, root: str) -> DataFrame:
