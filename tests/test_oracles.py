@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from fleetlake.plans import analytics, ingest, journey, snapshots
+from fleetlake.plans import analytics, ingest, journey, snapshots, streams
 from fleetlake.plans.oracles import oracle_queries
 from tests.compare import assert_same_rows, rows_of
 
@@ -32,6 +32,21 @@ QUERIES = {
     "arrival_summary": analytics.arrival_summary,
     "incidents_by_weather_condition": analytics.incidents_by_weather_condition,
     "air_quality_sliding_windows": analytics.air_quality_sliding_windows,
+    "join_feeds": analytics.join_feeds,
+    "snapshot_orphans": snapshots.snapshot_orphans,
+    "store_camera_snapshots": snapshots.store_camera_snapshots,
+    "land_five_feeds": streams.land_five_feeds,
+    "register_lake_tables": streams.register_lake_tables,
+    "read_messages": streams.read_messages,
+    "replay_topic_from_offsets": streams.replay_topic_from_offsets,
+    "resume_ingest_after_stop": streams.resume_ingest_after_stop,
+    "compact_lake_files": streams.compact_lake_files,
+    "write_lake_partitioned_by_date": streams.write_lake_partitioned_by_date,
+    "stream_incident_counts": streams.stream_incident_counts,
+    "stream_latest_device_state": streams.stream_latest_device_state,
+    "stream_join_feeds": streams.stream_join_feeds,
+    "stream_trip_until_arrival": streams.stream_trip_until_arrival,
+    "stream_dedup_within_watermark": streams.stream_dedup_within_watermark,
     "feed_volume_hourly": analytics.feed_volume_hourly,
     "dedup_resent_messages": analytics.dedup_resent_messages,
     "route_step": journey.route_step,
