@@ -73,7 +73,8 @@ def feed_stream(spark: SparkSession, source: str, feed: Feed, profile: str = "de
     if keep:
         msgs = msgs.withColumnRenamed("timestamp", "broker_timestamp")
         keep = tuple(dict.fromkeys((*keep, "broker_timestamp")))
-    return parse_records(msgs, feed, profile, keep=keep)
+    # Named after the feed, so columns can be qualified as <feed>.<column>.
+    return parse_records(msgs, feed, profile, keep=keep).alias(feed.name)
 
 
 def start_landing(spark: SparkSession, source: str, layout: LakeLayout, feed: Feed,
