@@ -254,58 +254,56 @@ def trip_step_function():
     """The per-device state function, built as a closure.
 
     A closure is shipped to Python workers by value, so workers need only
-    pandas and pyspark, not this package.
+    pandas and pyspark, not this package.  Each call works on whole pandas
+    frames (no per-row Python): pings not yet behind the watermark wait in
+    the state; those behind it are emitted unless they lie at or after the
+    device's first arrival.
     """
 
     def step(key, pdfs, state):
         import pandas as pd
 
-        def better(a, b):
-            # Same event time: the smaller id wins, NULL ids last.
-            if a[1] is None:
-                return False
-            return b[1] is None or a[1] < b[1]
-
         device = key[0]
+        frames = list(pdfs)
         if device is None:
-            for _ in pdfs:
-                pass
             return
+        cols = ["ts_us", "id", "latitude", "longitude", "speed"]
         first, buf = (state.get if state.exists else (None, []))
-        pending = {r[0]: tuple(r) for r in (buf or [])}
+        pending = pd.DataFrame([tuple(r) for r in (buf or [])], columns=cols)
         wm_us = state.getCurrentWatermarkMs() * 1000
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for r in pdf.itertuples(index=False):
-                    ts = int(r.ts_us)
-                    if ts < wm_us:
-                        continue
-                    if r.arrived:
-                        first = ts if first is None else min(first, ts)
-                    ping = (ts, None if pd.isna(r.id) else r.id,
-                            None if pd.isna(r.latitude) else float(r.latitude),
-                            None if pd.isna(r.longitude) else float(r.longitude),
-                            None if pd.isna(r.speed) else float(r.speed))
-                    if ts not in pending or better(ping, pending[ts]):
-                        pending[ts] = ping
-        if first is not None:
-            pending = {t: p for t, p in pending.items() if t < first}
-        ready = sorted(t for t in pending if t < wm_us)
-        out = [pending.pop(t) for t in ready]
-        if pending:
-            state.update((first, [list(p) for p in pending.values()]))
-            state.setTimeoutTimestamp(min(pending) // 1000 + 1)
+        if not state.hasTimedOut and frames:
+            new = pd.concat(frames, ignore_index=True)
+            new = new[new["ts_us"] >= wm_us]
+            hits = new.loc[new["arrived"].astype(bool), "ts_us"]
+            if len(hits):
+                first = int(hits.min()) if first is None else min(first, int(hits.min()))
+            pending = pd.concat([pending, new[cols]], ignore_index=True) if len(pending) else new[cols]
+        if len(pending):
+            # One ping per event time: the smallest id wins, NULL ids last.
+            pending = (pending.assign(_null=pending["id"].isna())
+                       .sort_values(["ts_us", "_null", "id"], na_position="last")
+                       .drop_duplicates("ts_us").drop(columns="_null"))
+            if first is not None:
+                pending = pending[pending["ts_us"] < first]
+        ready = pending[pending["ts_us"] < wm_us]
+        pending = pending[pending["ts_us"] >= wm_us]
+        if len(pending):
+            rows = [[int(t), None if pd.isna(i) else i, None if pd.isna(a) else float(a),
+                     None if pd.isna(o) else float(o), None if pd.isna(v) else float(v)]
+                    for t, i, a, o, v in pending[cols].itertuples(index=False)]
+            state.update((first, rows))
+            state.setTimeoutTimestamp(int(pending["ts_us"].min()) // 1000 + 1)
         elif first is not None:
             state.update((first, []))
         elif state.exists:
             state.remove()
-        if out:
+        if len(ready):
             yield pd.DataFrame({
-                "device_id": [device] * len(out),
-                "timestamp": pd.to_datetime([p[0] for p in out], unit="us"),
-                "latitude": [p[2] for p in out],
-                "longitude": [p[3] for p in out],
-                "speed": pd.array([p[4] for p in out], dtype="Float32"),
+                "device_id": device,
+                "timestamp": pd.to_datetime(ready["ts_us"].astype("int64"), unit="us"),
+                "latitude": ready["latitude"].astype("float64"),
+                "longitude": ready["longitude"].astype("float64"),
+                "speed": ready["speed"].astype("float32"),
             })
 
     return step
