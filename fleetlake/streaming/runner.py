@@ -30,22 +30,37 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
         for q in queries:
             q.awaitTermination()
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        _stop_all(queries)
 
 
 def supervise(queries: Sequence[StreamingQuery]) -> None:
     """Run continuous queries until the first one ends; then stop all of them.
 
-    ``awaitAnyTermination`` raises if the query that ended had failed.
+    Each query is polled, so a failure of any of them is noticed within a
+    second; the failure is raised after all queries are stopped.
     """
     if not queries:
         return
-    spark = queries[0].sparkSession
     try:
-        spark.streams.awaitAnyTermination()
-    finally:
+        while all(q.isActive for q in queries):
+            for q in queries:
+                if q.awaitTermination(1):
+                    break
         for q in queries:
+            if not q.isActive and q.exception() is not None:
+                raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+    finally:
+        _stop_all(queries)
+
+
+def _stop_all(queries: Sequence[StreamingQuery]) -> None:
+    """Stop every query still running, even if stopping one of them fails."""
+    errors = []
+    for q in queries:
+        try:
             if q.isActive:
                 q.stop()
+        except Exception as err:
+            errors.append(err)
+    if errors:
+        raise errors[0]

@@ -68,3 +68,26 @@ def test_single_level_summary_equals_plain_window(spark):
     w2 = w.rangeBetween(Window.unboundedPreceding, 0)
     want2 = df.select("k", "t", F.count(F.lit(1)).over(w2).alias("wn"))
     assert sums.join(want2, ["k", "t"]).where("n != wn").count() == 0
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+                               st.integers(0, 400),
+                               st.one_of(st.none(), st.floats(-5, 5, allow_nan=False))),
+                     min_size=1, max_size=120),
+       width=st.integers(1, 50), fanout=st.one_of(st.none(), st.integers(1, 4)))
+def test_bucketed_operators_match_plain_windows(spark, rows, width, fanout):
+    df = spark.createDataFrame(rows, "k string, t long, v double").dropDuplicates(["k", "t"])
+    got = previous_values(df, ["k"], "t", number_bucket("t", width), ["v"], summary_fanout=fanout)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", F.lag("v").over(w).alias("pv"))
+    assert got.join(want, ["k", "t"]).where(~F.col("prev_v").eqNullSafe(F.col("pv"))).count() == 0
+    sums = running_sums(df, ["k"], "t", number_bucket("t", width),
+                        {"n": F.lit(1).cast("long")}, summary_fanout=fanout)
+    want2 = df.select("k", "t", F.count(F.lit(1)).over(
+        w.rangeBetween(Window.unboundedPreceding, 0)).alias("wn"))
+    assert sums.join(want2, ["k", "t"]).where("n != wn").count() == 0

@@ -206,3 +206,22 @@ def test_compaction_keeps_rows_and_is_idempotent(spark, small):
     assert len(after.inputFiles()) == 1
     _same_multiset(after, before)
     assert compact_table(spark, once) == once
+
+
+def test_supervise_stops_all_when_one_fails(spark):
+    from fleetlake.sources.broker import read_log_stream
+    from fleetlake.streaming.runner import supervise
+    run = _run_dir(spark, "supervise")
+    log = f"{run}/log"
+    _write_batch(spark, log, [_vehicle(1, 0)], 0)
+    good = (read_log_stream(spark, log).writeStream.format("noop")
+            .option("checkpointLocation", f"{run}/good").trigger(processingTime="1 second").start())
+
+    def broken(df, batch_id):
+        raise RuntimeError("feed sink unavailable")
+
+    bad = (read_log_stream(spark, log).writeStream.foreachBatch(broken)
+           .option("checkpointLocation", f"{run}/bad").trigger(processingTime="1 second").start())
+    with pytest.raises(Exception):
+        supervise([good, bad])
+    assert not good.isActive and not bad.isActive
