@@ -28,7 +28,7 @@ from fleetlake.session import use_utc
 from fleetlake.sources.broker import ENVELOPE, is_kafka, read_log_stream
 from fleetlake.streaming.closing import END_TIME, InputEnd
 from fleetlake.streaming.lake import LakeLayout, feed_stream, path_exists, start_landing
-from fleetlake.streaming.runner import run_to_end, with_trigger
+from fleetlake.streaming.runner import run_to_end, state_partitions, with_trigger
 from fleetlake.streaming.tables import (list_dirs, read_batches, read_latest, write_batch,
                                        write_version)
 
@@ -46,7 +46,8 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
 
 
 def _run(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> None:
-    run_to_end([_sink(df, path, checkpoint, trigger)])
+    with state_partitions(df.sparkSession):
+        run_to_end([_sink(df, path, checkpoint, trigger)])
 
 
 def _finish(run, end: InputEnd) -> None:
@@ -191,11 +192,12 @@ def latest_device_state(spark: SparkSession, source: str, out_root: str,
     rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
     latest = _latest_ping(rows)
     table = f"{out_root}/state"
-    q = (with_trigger(latest.writeStream.outputMode("complete")
-                      .option("checkpointLocation", f"{out_root}/checkpoint")
-                      .foreachBatch(lambda df, bid: write_version(df, table, bid)), trigger)
-         .start())
-    run_to_end([q])
+    with state_partitions(spark):
+        q = (with_trigger(latest.writeStream.outputMode("complete")
+                          .option("checkpointLocation", f"{out_root}/checkpoint")
+                          .foreachBatch(lambda df, bid: write_version(df, table, bid)), trigger)
+             .start())
+        run_to_end([q])
     return read_latest(spark, table, LATEST_STATE_SCHEMA)
 
 
@@ -208,11 +210,12 @@ def incident_counts(spark: SparkSession, source: str, out_root: str,
     rows = feed_stream(spark, source, EMERGENCY, "complete")
     counts = rows.groupBy("type", "status").agg(F.count(F.lit(1)).alias("incidents"))
     table = f"{out_root}/counts"
-    q = (with_trigger(counts.writeStream.outputMode("complete")
-                      .option("checkpointLocation", f"{out_root}/checkpoint")
-                      .foreachBatch(lambda df, bid: write_version(df, table, bid)), trigger)
-         .start())
-    run_to_end([q])
+    with state_partitions(spark):
+        q = (with_trigger(counts.writeStream.outputMode("complete")
+                          .option("checkpointLocation", f"{out_root}/checkpoint")
+                          .foreachBatch(lambda df, bid: write_version(df, table, bid)), trigger)
+             .start())
+        run_to_end([q])
     return read_latest(spark, table, INCIDENT_COUNT_SCHEMA)
 
 

@@ -8,10 +8,34 @@ so one broken feed cannot go unnoticed while the rest keep running.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
+    """Start stateful queries with ``n`` state partitions (default: one per core).
+
+    A stateful query fixes its number of state-store partitions at its first
+    start (later restarts reuse the checkpointed number), and every partition
+    is a state store committed each micro-batch.  One per core, capped at the
+    session's shuffle partitions, keeps that overhead in proportion to the
+    cluster.  The session setting is restored afterwards.
+    """
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    if n is None:
+        n = max(1, min(int(old), spark.sparkContext.defaultParallelism))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or "availableNow": process what is there, then stop; else an interval."""
