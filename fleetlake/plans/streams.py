@@ -110,6 +110,12 @@ def stream_trip_until_arrival(spark: SparkSession, root: str,
                                           new_run_dir(spark, "trips"), delay)
 
 
+def stream_device_sessions(spark: SparkSession, root: str, gap_s: int = 600) -> DataFrame:
+    """Driving sessions from the live vehicle stream; ends equal to device_sessions."""
+    return jobs.device_sessions_stream(spark, log_source(root), new_run_dir(spark, "sessions"),
+                                       gap_s)
+
+
 def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incident_counts(spark, log_source(root), new_run_dir(spark, "incidents"))
 

@@ -177,6 +177,42 @@ def _latest_ping(rows: DataFrame) -> DataFrame:
         "device_id", "_p.timestamp", "_p.latitude", "_p.longitude", "_p.speed")
 
 
+def device_sessions_stream(spark: SparkSession, source: str, out_root: str,
+                           gap_s: int = 600, delay: str = DEFAULT_DELAY,
+                           finish: bool = True) -> DataFrame:
+    """Driving sessions per device from the live vehicle stream.
+
+    Repeated readings of one device and event time are dropped within the
+    watermark, then Spark's session windows group each device's pings; a
+    session closes once the watermark passes its last ping plus the gap and
+    is appended once.  The window gap is the allowed silence plus one
+    microsecond, so pings exactly ``gap_s`` apart stay in one session.
+    """
+    rows = feed_stream(spark, source, VEHICLE, "complete")
+    rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()) \
+        .select("device_id", "timestamp")
+    end = InputEnd(spark, f"{out_root}/control", rows.schema)
+    end.prepare()
+    s = end.attach(rows).withWatermark("timestamp", delay)
+    pings = s.dropDuplicatesWithinWatermark(["device_id", "timestamp"])
+    gap = f"{gap_s * 1_000_000 + 1} microseconds"
+    sessions = pings.groupBy("device_id", F.session_window("timestamp", gap).alias("w")).agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("pings"))
+    out = sessions.where(F.col("w.start") < F.lit(END_TIME)).select(
+        "device_id", "session_start", "session_end", "pings")
+
+    def run():
+        _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
+
+    _finish(run, end) if finish else run()
+    return spark.read.schema(SESSION_SCHEMA).parquet(f"{out_root}/data")
+
+
+SESSION_SCHEMA = ("device_id string, session_start timestamp, session_end timestamp, "
+                  "pings bigint")
+
+
 LATEST_STATE_SCHEMA = ("device_id string, timestamp timestamp, latitude double, "
                        "longitude double, speed float")
 

@@ -51,6 +51,7 @@ QUERIES = {
     "stream_join_feeds": streams.stream_join_feeds,
     "stream_trip_until_arrival": streams.stream_trip_until_arrival,
     "stream_dedup_within_watermark": streams.stream_dedup_within_watermark,
+    "stream_device_sessions": streams.stream_device_sessions,
     "feed_volume_hourly": analytics.feed_volume_hourly,
     "dedup_resent_messages": analytics.dedup_resent_messages,
     "route_step": journey.route_step,

@@ -124,6 +124,21 @@ def test_stream_results_equal_batch_results(spark, small):
     _same_multiset(streams.stream_incident_counts(spark, small), counts)
 
 
+def test_stream_sessions_equal_batch(spark, small):
+    _same_multiset(streams.stream_device_sessions(spark, small),
+                   analytics.device_sessions(spark, small))
+
+
+def test_stream_sessions_keep_exact_gap_together(spark):
+    run = _run_dir(spark, "sessions")
+    log = f"{run}/log"
+    # Pings 10 minutes apart stay together; 11 minutes apart split; a repeat counts once.
+    _write_batch(spark, log, [_vehicle(1, 0), _vehicle(2, 10), _vehicle(3, 10), _vehicle(4, 21)], 0)
+    got = sorted((r.session_start.minute, r.session_end.minute, r.pings)
+                 for r in jobs.device_sessions_stream(spark, log, f"{run}/out").collect())
+    assert got == [(0, 10, 2), (21, 21, 1)]
+
+
 def test_stream_dedup_equals_batch(spark, small):
     got = streams.stream_dedup_within_watermark(spark, small)
     v = ingest(tables.feed_messages(spark, small), VEHICLE, "declared",
