@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,11 +42,3 @@ def quarantine_bad_messages(spark: SparkSession, root: str,
     bad.write.mode("append").parquet(f"{lake_root}/quarantine")
     return spark.read.parquet(f"{lake_root}/quarantine").select(
         "topic", "partition", "offset", "timestamp", "key", "value", "status", "problems")
-
-
-def landed_rows(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Rows per landed feed table under ``lake_root``."""
-    return reduce(DataFrame.unionAll, [
-        spark.read.parquet(f"{lake_root}/data/{f.table}")
-        .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f.name).alias("feed"), "rows")
-        for f in FEEDS])

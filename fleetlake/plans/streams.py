@@ -9,7 +9,6 @@ continuously when started with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, VEHICLE
 from fleetlake.session import new_run_dir, use_utc

@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 END_FLAG = "_end_of_input"
 # Event time of the marker: beyond any real reading, and within the range
@@ -53,7 +53,3 @@ class InputEnd:
     def prepare(self) -> None:
         """Create the (empty) control folder so the stream can start."""
         self.spark.createDataFrame([], self.schema).write.mode("append").parquet(self.folder)
-
-
-def time_field(name: str = "timestamp") -> StructField:
-    return StructField(name, TimestampType(), True)

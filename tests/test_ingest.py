@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import FEEDS, GPS, VEHICLE, WEATHER, EMERGENCY, feed_by_name
+from fleetlake.feeds import EMERGENCY, FEEDS, VEHICLE, WEATHER, feed_by_name
 from fleetlake.operators.ingest import ingest
 from fleetlake.plans import ingest as ingest_plans
 from fleetlake.sources import tables

@@ -95,3 +95,12 @@ def test_payload_key_drift_flags_lost_fields(spark, small):
     assert got[("weather_topic", "wind_speed_kmh")].in_complete is True
     assert got[("weather_topic", "wind_speed_kph")].in_declared is True
     assert got[("emergency_topic", "status")].in_complete is True
+
+
+def test_objects_export_as_files(spark, tmp_path):
+    from fleetlake.sources.objects import export_files
+    t = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([("a", t, bytearray(b"A"), None), ("b", t, None, None)], SNAPS)
+    export_files(snapshots.snapshot_objects(df, "bkt", "reg"), str(tmp_path / "objects"))
+    assert (tmp_path / "objects" / "traffic_a.jpg").read_bytes() == b"A"
+    assert (tmp_path / "objects" / "traffic_b.jpg").read_bytes() == placeholder_jpeg()

@@ -1,4 +1,3 @@
-import datetime as dt
 import uuid
 
 import pytest
@@ -177,6 +176,8 @@ def test_catalog_tables_and_preview(spark, small):
     msgs = tables.feed_messages(spark, small)
     for f in FEEDS:
         assert counts[f.table] == msgs.where(F.col("topic") == f.topic).count()
+    from fleetlake.sources.catalog import scan_table
+    assert scan_table(spark, "fleet_test.gps_data").count() == counts["gps_data"]
     prev = streams.preview_vehicle_table(spark, small, "fleet_test")
     rows = prev.collect()
     assert len(rows) == 10
