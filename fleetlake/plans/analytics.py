@@ -20,32 +20,43 @@ DEVICE_TIME = ("device_id", "timestamp")
 
 
 def tick_gap_check(spark: SparkSession, root: str, max_gap_s: float = 120.0) -> DataFrame:
+    """Per device: intervals between consecutive pings, their extremes and mean, and gaps over
+    ``max_gap_s`` (a sign of lost readings)."""
     return tracking.tick_gap_check(stage(vehicle_pings(spark, root, ()), "pings"), max_gap_s)
 
 
 def device_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: first and last ping, pings, haversine distance along reported positions, mean
+    and top speed."""
     return tracking.device_trip_summary(
         stage(vehicle_pings(spark, root, POSITION_SPEED), "pings"))
 
 
 def latest_device_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: the ping with the latest event time (late arrivals count by event time)."""
     return tracking.latest_device_position(vehicle_pings(spark, root, POSITION_SPEED))
 
 
 def device_sessions(spark: SparkSession, root: str, gap_s: float = 600.0) -> DataFrame:
+    """Driving sessions per device, split where the device was silent for more than ``gap_s``."""
     return tracking.device_sessions(stage(vehicle_pings(spark, root, ()), "pings"), gap_s)
 
 
 def vehicle_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Pings and distinct devices per hundredth-degree cell and hour, for traffic density maps."""
     return tracking.vehicle_density_grid(vehicle_pings(spark, root, POSITION))
 
 
 def arrival_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per planned route: whether and when the device reached its destination, and pings before
+    that."""
     return tracking.arrival_summary(tables.routes(spark, root),
                                     stage(vehicle_pings(spark, root, POSITION), "pings"))
 
 
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per device and UTC day: pings and mean speed, weather rows and mean temperature,
+    distinct incidents."""
     return tracking.device_daily_summary(
         vehicle_pings(spark, root, ("speed",)),
         analytic(spark, root, "weather", ("device_id", "timestamp", "temperature_celsius")),
@@ -53,18 +64,25 @@ def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, payload bytes and distinct keys per topic and broker hour, for capacity
+    tracking."""
     return broker.feed_volume_hourly(messages(spark, root))
 
 
 def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, offset range, broker time range and empty values per topic and partition."""
     return broker.delivery_summary(messages(spark, root))
 
 
 def feed_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: delay from event time to broker arrival (count, extremes, mean, exact median
+    and 95th percentile)."""
     return broker.feed_lag_stats(_event_times_narrow(spark, root), staged=True)
 
 
 def late_message_report(spark: SparkSession, root: str, delay_s: float = 120.0) -> DataFrame:
+    """Per topic: messages behind a running event-time watermark of ``delay_s``, and how far
+    behind."""
     return broker.late_message_report(stage(_event_times_narrow(spark, root), "event-times"),
                                       delay_s)
 
@@ -82,42 +100,53 @@ def _event_times_narrow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_resent_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The broker log without re-sent copies: the first copy of each message with its copy
+    count."""
     return broker.dedup_resent_messages(messages(spark, root))
 
 
 def weather_hourly_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event-time windows of weather readings per sky condition."""
     return incidents.weather_hourly_by_condition(analytic(spark, root, "weather", (
         "timestamp", "condition", "temperature_celsius", "humidity_percent", "precipitation_mm",
         "air_quality_index")))
 
 
 def air_quality_sliding_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: air quality over ten-minute windows sliding every five minutes."""
     return incidents.air_quality_sliding_windows(
         analytic(spark, root, "weather", ("device_id", "timestamp", "air_quality_index")))
 
 
 def incident_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents by type, severity (normalised) and status with subtotals (a rollup with
+    levels)."""
     return incidents.incident_counts_rollup(
         analytic(spark, root, "emergency", ("type", "severity", "status")))
 
 
 def incidents_by_weather_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct incidents per incident type and the weather the same device reported at that
+    moment."""
     return incidents.incidents_by_weather_condition(
         analytic(spark, root, "emergency", ("id", "device_id", "timestamp", "type")),
         analytic(spark, root, "weather", ("device_id", "timestamp", "condition")))
 
 
 def top_devices_by_incidents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` devices reporting the most distinct incidents, ranked."""
     return incidents.top_devices_by_incidents(
         analytic(spark, root, "emergency", ("device_id", "id")), k)
 
 
 def camera_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per traffic camera: records, distinct records, devices, first and last sighting."""
     return incidents.camera_record_counts(parsed(
         spark, root, "traffic", "declared", columns=("camera_id", "id", "device_id", "timestamp")))
 
 
 def reading_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Readings outside the ranges producers promise, per feed and field."""
     return quality.reading_range_check({
         "vehicle": analytic(spark, root, "vehicle", ("speed",)),
         "gps": parsed(spark, root, "gps", "declared", columns=("speed",)),
@@ -127,22 +156,28 @@ def reading_range_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How often each column of each landed feed table is NULL."""
     return quality.column_null_profile(
         {f"{name}_data": df for name, df in all_declared(spark, root).items()})
 
 
 def device_id_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Device ids that differ only in case or surrounding white space, which split one device in
+    two."""
     return quality.device_id_variants(
         quality.device_rows(list(all_declared(spark, root, DEVICE_TIME).values())))
 
 
 def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Device ids sending data without a planned route."""
     return quality.unregistered_devices(
         quality.device_rows(list(all_declared(spark, root, DEVICE_TIME).values())),
         tables.routes(spark, root))
 
 
 def tick_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: ticks seen in any feed, ticks complete in all five, and ticks each feed
+    misses."""
     return quality.tick_completeness(all_declared(spark, root, DEVICE_TIME))
 
 

@@ -13,11 +13,14 @@ from fleetlake.session import new_run_dir
 
 
 def audit_feed_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed message's contract status and the problems found."""
     return audit.audit_feed_contract(messages(spark, root)).select(
         "topic", "partition", "offset", "status", "problems")
 
 
 def payload_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic, every JSON key producers send, how often, and whether each schema profile
+    reads it."""
     return audit.payload_key_drift(messages(spark, root))
 
 

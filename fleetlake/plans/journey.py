@@ -28,37 +28,45 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def route_step(spark: SparkSession, root: str) -> DataFrame:
+    """Per route: step count used and the per-tick step in latitude and longitude."""
     use_utc(spark)
     return journey.route_step(tables.routes(spark, root))
 
 
 def event_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Per planned tick: its event time, departure plus the gaps so far."""
     return journey.event_clock(*_inputs(spark, root))
 
 
 def reconstruct_track(spark: SparkSession, root: str) -> DataFrame:
+    """Per planned tick: its dead-reckoned position."""
     return journey.reconstruct_track(*_inputs(spark, root))
 
 
 def flag_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Dead-reckoned ticks flagged when at or beyond the destination in both axes."""
     return journey.flag_arrival(*_inputs(spark, root))
 
 
 def trip_until_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's planned ticks strictly before its first arrival."""
     return journey.trip_rows(*_inputs(spark, root))
 
 
 def assign_record_id(spark: SparkSession, root: str) -> DataFrame:
+    """Five stable record ids per planned tick, one per feed."""
     use_utc(spark)
     return msg.assign_record_id(tables.journey_ticks(spark, root))
 
 
 def round_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature, precipitation and wind rounded to one decimal, as sent."""
     use_utc(spark)
     return journey.round_readings(tables.journey_ticks(spark, root))
 
 
 def split_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Five feed records per kept tick, sharing device and time."""
     return msg.split_feeds(journey.trip_rows(*_inputs(spark, root)))
 
 
@@ -83,6 +91,7 @@ def journey_messages(routes: DataFrame, ticks: DataFrame,
 
 def encode_messages(spark: SparkSession, root: str, direction: str = msg.DEFAULT_DIRECTION,
                     bucket: str = "fleet-cam-snaps", region: str = "ap-east-9") -> DataFrame:
+    """Keyed JSON messages for every feed record of every kept tick."""
     routes, ticks = _inputs(spark, root)
     return journey_messages(routes, ticks, direction, bucket, region)
 

@@ -17,17 +17,20 @@ DEFAULT_REGION = "ap-east-9"
 
 def snapshot_url(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET,
                  region: str = DEFAULT_REGION) -> DataFrame:
+    """Object key and public URL of every stored camera image."""
     use_utc(spark)
     return snaps.snapshot_urls(tables.snapshots(spark, root), bucket, region)
 
 
 def snapshot_fallback(spark: SparkSession, root: str,
                       placeholder: bytes | None = None) -> DataFrame:
+    """Each upload's chosen image and which source it came from."""
     use_utc(spark)
     return snaps.snapshot_fallback(tables.snapshots(spark, root), placeholder)
 
 
 def snapshot_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Camera records naming no stored image, and stored images no record names."""
     return snaps.snapshot_orphans(parsed(spark, root, "traffic", "declared", columns=("snapshot",)),
                                   tables.snapshots(spark, root))
 

@@ -67,6 +67,7 @@ def preview_vehicle_table(spark: SparkSession, root: str,
 
 
 def read_messages(spark: SparkSession, root: str, topic: str = "vehicle_topic") -> DataFrame:
+    """Read one topic from the earliest offset as a stream; the messages read."""
     return jobs.read_topic(spark, log_source(root), topic, new_run_dir(spark, "read"))
 
 
@@ -79,31 +80,37 @@ def replay_topic_from_offsets(spark: SparkSession, root: str, topic: str = "vehi
 
 
 def write_lake_partitioned_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Land the vehicle feed partitioned by event date; the landed table."""
     return jobs.land_partitioned_by_date(spark, log_source(root),
                                          LakeLayout(new_run_dir(spark, "lake-by-date")))
 
 
 def stream_dedup_within_watermark(spark: SparkSession, root: str,
                                   delay: str = jobs.DEFAULT_DELAY) -> DataFrame:
+    """Land vehicle rows without re-sent copies (per record id within the watermark)."""
     return jobs.dedup_within_watermark(spark, log_source(root), new_run_dir(spark, "dedup"),
                                        delay)
 
 
 def stream_weather_windows(spark: SparkSession, root: str,
                            delay: str = jobs.DEFAULT_DELAY) -> DataFrame:
+    """Hourly weather windows per condition from the live feed, each emitted once when closed."""
     return jobs.weather_windows(spark, log_source(root), new_run_dir(spark, "weather"), delay)
 
 
 def stream_join_feeds(spark: SparkSession, root: str, delay: str = jobs.DEFAULT_DELAY) -> DataFrame:
+    """The five live feeds joined per device tick, with state evicted behind the watermark."""
     return jobs.join_feed_streams(spark, log_source(root), new_run_dir(spark, "join"), delay)
 
 
 def stream_latest_device_state(spark: SparkSession, root: str) -> DataFrame:
+    """A device state table upserted every micro-batch with each device's newest ping."""
     return jobs.latest_device_state(spark, log_source(root), new_run_dir(spark, "latest"))
 
 
 def stream_trip_until_arrival(spark: SparkSession, root: str,
                               delay: str = jobs.DEFAULT_DELAY) -> DataFrame:
+    """Each routed device's live pings before its first arrival, emitted once certain."""
     use_utc(spark)
     return jobs.trip_until_arrival_stream(spark, log_source(root), tables.routes(spark, root),
                                           new_run_dir(spark, "trips"), delay)
@@ -116,15 +123,18 @@ def stream_device_sessions(spark: SparkSession, root: str, gap_s: int = 600) ->
 
 
 def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running incident counts per type and status, a new table version per micro-batch."""
     return jobs.incident_counts(spark, log_source(root), new_run_dir(spark, "incidents"))
 
 
 def stream_feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and contract failures per topic in five-minute windows of broker time."""
     return jobs.feed_health(spark, log_source(root), new_run_dir(spark, "health"))
 
 
 def stream_late_rows_side_output(spark: SparkSession, root: str,
                                  delay_s: float = 120.0) -> DataFrame:
+    """Land the feeds; rows behind the two-minute watermark go to a side table."""
     return jobs.land_with_late_side_output(spark, log_source(root),
                                            LakeLayout(new_run_dir(spark, "late")), delay_s)
 
