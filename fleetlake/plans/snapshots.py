@@ -8,7 +8,7 @@ from fleetlake.operators import snapshots as snaps
 from fleetlake.plans.common import parsed
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources import tables
-from fleetlake.sources.objects import read_objects, store_objects
+from fleetlake.sources.objects import key_buckets_for, read_objects, store_objects
 
 # Bucket and region the camera images are published under by default.
 DEFAULT_BUCKET = "fleet-cam-snaps"
@@ -40,7 +40,9 @@ def store_camera_snapshots(spark: SparkSession, root: str, bucket: str = DEFAULT
                            target: str | None = None) -> DataFrame:
     """Store each image id's chosen image as a JPEG object and return the stored rows."""
     use_utc(spark)
-    objects = snaps.snapshot_objects(tables.snapshots(spark, root), bucket, region, placeholder)
+    uploads = tables.snapshots(spark, root)
+    objects = snaps.snapshot_objects(uploads, bucket, region, placeholder)
     target = target or new_run_dir(spark, "snapshots")
-    store_objects(objects, target)
+    # The upload count (from Parquet footers) bounds the object count.
+    store_objects(objects, target, key_buckets_for(uploads.count()))
     return read_objects(spark, target)

@@ -2,8 +2,10 @@
 
 Objects are kept as a Parquet table (object_key, content, content_type,
 url), written with dynamic partition overwrite on a hash bucket of the key,
-so a rerun replaces objects with equal content instead of adding copies and
-the write is spread over many tasks.  ``export_files`` additionally writes
+so a rerun replaces objects with equal content instead of adding copies.
+The number of buckets follows the number of objects (about one bucket per
+``OBJECTS_PER_BUCKET``), so the write is spread over as many tasks as the
+data needs and small runs do not scatter into thousands of tiny files.  ``export_files`` additionally writes
 one file per object for stores that serve plain files.
 """
 
@@ -16,10 +18,16 @@ from pyspark.sql import functions as F
 
 from fleetlake.session import is_local_path, local_path
 
-KEY_BUCKETS = 64
+OBJECTS_PER_BUCKET = 50_000
+MAX_KEY_BUCKETS = 65_536
 
 
-def store_objects(objects: DataFrame, target: str, key_buckets: int = KEY_BUCKETS) -> None:
+def key_buckets_for(rows: int) -> int:
+    return max(1, min(MAX_KEY_BUCKETS, -(-rows // OBJECTS_PER_BUCKET)))
+
+
+def store_objects(objects: DataFrame, target: str, key_buckets: int) -> None:
+    """Write the objects, replacing the key buckets they fall in."""
     out = objects.withColumn("key_bucket", F.pmod(F.xxhash64("object_key"), F.lit(key_buckets)))
     (out.repartition("key_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(target))
