@@ -17,14 +17,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _sizes(spark: SparkSession, files: list[str]) -> int:
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under a folder, from one file-system summary call (not one per file)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
 
 
 def planned_files(total_bytes: int, target_bytes: int) -> int:
@@ -36,7 +34,7 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int = 128 * 1024
     """Rewrite ``path`` into files near ``target_bytes``; returns the current data path."""
     df = spark.read.parquet(path)
     files = df.inputFiles()
-    n = planned_files(_sizes(spark, files), target_bytes)
+    n = planned_files(_folder_bytes(spark, path), target_bytes)
     if len(files) <= n:
         return path
     new = f"{path.rstrip('/')}__compacted_{uuid.uuid4().hex[:12]}"
