@@ -26,17 +26,21 @@ def _kafka_servers(source: str) -> str:
 
 def read_log_stream(spark: SparkSession, source: str, topics: list[str] | None = None,
                     starting_offsets: str = "earliest",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of broker messages with the full envelope.
 
     ``source`` is ``kafka://host:port,...`` or a path to Parquet log files (a
-    folder, a file glob or a single file).  Without a rate limit, the first
-    micro-batch takes the whole backlog.
+    folder, a file glob or a single file).  Without a rate limit
+    (``max_offsets_per_trigger`` for Kafka, ``max_files_per_trigger`` for
+    files), the first micro-batch takes the whole backlog.
     """
     if is_kafka(source):
         r = (spark.readStream.format("kafka")
              .option("kafka.bootstrap.servers", _kafka_servers(source))
              .option("startingOffsets", starting_offsets))
+        if max_offsets_per_trigger:
+            r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         r = r.option("subscribe", ",".join(topics)) if topics else \
             r.option("subscribePattern", ".*_topic")
         df = r.load()

@@ -350,7 +350,8 @@ def trip_step_function():
 
 def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFrame,
                               out_root: str, delay: str = DEFAULT_DELAY,
-                              finish: bool = True) -> DataFrame:
+                              finish: bool = True,
+                              max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Each routed device's pings strictly before its first arrival, from the live feed.
 
     Arrival uses the route's quadrant rule.  A ping is emitted once the

@@ -61,7 +61,8 @@ def check_pairing(spark: SparkSession, sink: str, checkpoint: str) -> None:
 
 
 def feed_stream(spark: SparkSession, source: str, feed: Feed, profile: str = "declared",
-                keep: tuple[str, ...] = (), max_files_per_trigger: int | None = None) -> DataFrame:
+                keep: tuple[str, ...] = (), max_files_per_trigger: int | None = None,
+                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A feed's topic as a stream of parsed records.
 
     ``keep`` names envelope columns to carry along; the broker time then
@@ -69,7 +70,8 @@ def feed_stream(spark: SparkSession, source: str, feed: Feed, profile: str = "de
     """
     use_utc(spark)
     msgs = read_log_stream(spark, source, [feed.topic],
-                           max_files_per_trigger=max_files_per_trigger)
+                           max_files_per_trigger=max_files_per_trigger,
+                           max_offsets_per_trigger=max_offsets_per_trigger)
     if keep:
         msgs = msgs.withColumnRenamed("timestamp", "broker_timestamp")
         keep = tuple(dict.fromkeys((*keep, "broker_timestamp")))
