@@ -357,9 +357,12 @@ def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFram
     Arrival uses the route's quadrant rule.  A ping is emitted once the
     watermark passes it, when no earlier arrival can still appear; pings at
     or after the first arrival are dropped.  Per-device state is the first
-    arrival time and the pings not yet behind the watermark.
+    arrival time and the pings not yet behind the watermark.  A device's rows
+    of one micro-batch meet in one Python task, so on a live broker bound the
+    micro-batch with ``max_offsets_per_trigger``.
     """
-    rows = feed_stream(spark, source, VEHICLE, "complete")
+    rows = feed_stream(spark, source, VEHICLE, "complete",
+                       max_offsets_per_trigger=max_offsets_per_trigger)
     rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
     r = routes.select("device_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
     j = rows.join(r, "device_id", "inner")
