@@ -326,3 +326,77 @@ def test_approximations_within_bounds(spark, request, d):
         for p, got in ((0.5, q[dev].speed_p50), (0.9, q[dev].speed_p90)):
             ranks = [i + 1 for i, v in enumerate(sp) if v == got]
             assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("d", DIRS)
+def test_device_daily_summary(spark, request, d):
+    root = request.getfixturevalue(d)
+    days = {}
+
+    def slot(dev, ts):
+        return days.setdefault((dev, ts.date()), {"p": [], "w": [], "i": set()})
+
+    for r in pings(root):
+        slot(r["device_id"], r["timestamp"])["p"].append(r["speed"])
+    for r in feed_rows(root, "weather", "complete"):
+        if r["device_id"] is not None and r["timestamp"] is not None:
+            slot(r["device_id"], r["timestamp"])["w"].append(r["temperature_celsius"])
+    for r in feed_rows(root, "emergency", "complete"):
+        if r["device_id"] is not None and r["timestamp"] is not None:
+            s = slot(r["device_id"], r["timestamp"])
+            if r["id"] is not None:
+                s["i"].add(r["id"])
+
+    def avg(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    want = [(dev, day, len(s["p"]), avg(s["p"]), len(s["w"]), avg(s["w"]), len(s["i"]))
+            for (dev, day), s in days.items()]
+    got = [(r[0], r[1], *r[2:]) for r in _collect(analytics.device_daily_summary(spark, root))]
+    assert_same_rows(got, want, rel=1e-9)
+
+
+@pytest.mark.parametrize("d", DIRS)
+def test_audit_feed_contract(spark, request, d):
+    import json
+    from fleetlake.feeds import FEEDS
+    from fleetlake.plans import audit as audit_plans
+    from tests.reference_parse import parse_time
+
+    def num(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    checks = {"number": num,
+              "integer": lambda v: isinstance(v, int) and not isinstance(v, bool),
+              "position": lambda v: isinstance(v, list) and len(v) == 2 and all(num(x) for x in v),
+              "timestamp": lambda v: parse_time(v) is not None,
+              "string": lambda v: isinstance(v, str)}
+    root = request.getfixturevalue(d)
+    want = {}
+    for topic, p, o, _, _, v in messages(root):
+        feed = next((f for f in FEEDS if f.topic == topic), None)
+        if feed is None:
+            continue
+        if v is None or len(v) == 0:
+            want[(topic, p, o)] = ("no_value", [])
+            continue
+        try:
+            obj = json.loads(v.decode("utf-8"))
+        except (ValueError, UnicodeDecodeError):
+            obj = None
+        if not isinstance(obj, dict):
+            want[(topic, p, o)] = ("unparseable", [])
+            continue
+        kinds = dict(feed.key_types)
+        probs = set()
+        for k in feed.producer_keys:
+            if obj.get(k) is None:
+                probs.add(f"missing:{k}")
+            elif not checks[kinds.get(k, "string")](obj[k]):
+                probs.add(f"type:{k}")
+        probs |= {f"unknown:{k}" for k in obj if k not in feed.producer_keys}
+        want[(topic, p, o)] = ("valid" if not probs else "invalid", sorted(probs))
+    got = {(r.topic, r.partition, r.offset): (r.status, list(r.problems))
+           for r in audit_plans.audit_feed_contract(spark, root).collect()}
+    assert got == want
