@@ -241,3 +241,18 @@ def test_supervise_stops_all_when_one_fails(spark):
     with pytest.raises(Exception):
         supervise([good, bad])
     assert not good.isActive and not bad.isActive
+
+
+def test_dedup_with_two_minute_watermark_over_three_batches(spark):
+    run = _run_dir(spark, "dedup2")
+    log = f"{run}/log"
+    _write_batch(spark, log, [_vehicle("a", 0), _vehicle("b", 10)], 0)
+    _write_batch(spark, log, [_vehicle("c", 11), _vehicle("b", 10), _vehicle("x", 1)], 10)
+    _write_batch(spark, log, [_vehicle("y", 1), _vehicle("d", 12)], 20)
+    from fleetlake.streaming.lake import feed_stream
+    rows = feed_stream(spark, log, VEHICLE, max_files_per_trigger=1)
+    out = (rows.withWatermark("timestamp", "2 minutes").dropDuplicatesWithinWatermark(["id"]))
+    jobs._run(out, f"{run}/out", f"{run}/ckpt")
+    got = sorted(r.id for r in spark.read.schema(VEHICLE.declared).parquet(f"{run}/out").collect())
+    # Late rows are judged against the previous batch's watermark: x passes, y is dropped.
+    assert got == ["a", "b", "c", "d", "x"]
