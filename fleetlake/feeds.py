@@ -16,7 +16,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DataType, FloatType, IntegerType, StringType, StructField,
+                               StructType, TimestampType)
+
+# Column types the feed schemas use, by their DDL names.
+_TYPES: dict[str, DataType] = {"string": StringType(), "timestamp": TimestampType(),
+                               "float": FloatType(), "int": IntegerType()}
+
+
+def _struct(ddl: str) -> StructType:
+    """The StructType of a "name type, name type, ..." column list (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(StructField(name, _TYPES[typ], True))
+    return StructType(fields)
 
 # Columns every feed starts with.
 _LEADING = "id string, device_id string, timestamp timestamp"
@@ -51,7 +65,7 @@ class Feed:
         raise ValueError(f"unknown schema profile {profile!r}")
 
     def schema(self, profile: str = "declared") -> StructType:
-        return StructType.fromDDL(self.schema_ddl(profile))
+        return _struct(self.schema_ddl(profile))
 
     def columns(self, profile: str = "declared") -> list[str]:
         names = self.schema(profile).fieldNames()
