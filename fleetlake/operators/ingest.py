@@ -68,3 +68,21 @@ def ingest(messages: DataFrame, feed: Feed, profile: str = "declared",
     """One typed row per message of ``feed``'s topic, broken ones included."""
     return parse_records(feed_messages_of(messages, feed), feed, profile, source_zone, keep,
                          columns)
+
+
+# Leading columns every feed shares, with the same types and parsing rules.
+COMMON = ("id", "device_id", "timestamp")
+
+
+def ingest_common(messages: DataFrame, columns: tuple[str, ...] = ("device_id", "timestamp"),
+                  keep: tuple[str, ...] = ("topic",), source_zone: str = "UTC") -> DataFrame:
+    """The shared leading columns of every feed's messages, in one scan and one parse.
+
+    Equal to parsing each topic under its own schema and keeping these
+    columns, but the log is read once instead of once per feed.
+    """
+    from fleetlake.feeds import FEEDS, VEHICLE
+    if not set(columns) <= set(COMMON):
+        raise ValueError(f"only the shared columns {COMMON} can be parsed across feeds")
+    m = messages.where(F.col("topic").isin([f.topic for f in FEEDS]))
+    return parse_records(m, VEHICLE, "declared", source_zone, keep, columns)

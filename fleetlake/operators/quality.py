@@ -90,6 +90,16 @@ def unregistered_devices(rows: DataFrame, routes: DataFrame) -> DataFrame:
     return per_id.join(routes.select("device_id"), "device_id", "left_anti")
 
 
+def tick_completeness_by_topic(rows: DataFrame, topics: list[str], names: list[str]) -> DataFrame:
+    """Like ``tick_completeness``, from one frame of (topic, device_id, timestamp) rows."""
+    bit = F.lit(0)
+    for i, t in enumerate(topics):
+        bit = F.when(F.col("topic") == F.lit(t), F.lit(1 << i)).otherwise(bit)
+    tagged = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()) \
+        .select("device_id", "timestamp", bit.alias("_bit"))
+    return _completeness(tagged, names)
+
+
 def tick_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
     """Ticks per device present in all five feeds, and ticks missing per feed."""
     names = list(feeds)
@@ -97,6 +107,10 @@ def tick_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
         df.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
         .select("device_id", "timestamp", F.lit(1 << i).alias("_bit"))
         for i, df in enumerate(feeds.values())])
+    return _completeness(tagged, names)
+
+
+def _completeness(tagged: DataFrame, names: list[str]) -> DataFrame:
     ticks = tagged.groupBy("device_id", "timestamp").agg(F.bit_or("_bit").alias("_mask"))
     full = (1 << len(names)) - 1
     return ticks.groupBy("device_id").agg(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
 from fleetlake.operators import broker, incidents, joins, quality, tracking
-from fleetlake.operators.ingest import ingest
+from fleetlake.operators.ingest import ingest_common
 from fleetlake.plans.common import all_declared, analytic, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
 from fleetlake.sources.staging import stage
@@ -88,15 +87,16 @@ def late_message_report(spark: SparkSession, root: str, delay_s: float = 120.0)
 
 
 def _event_times_narrow(spark: SparkSession, root: str) -> DataFrame:
-    """topic, broker timestamp and event_time, parsed in one pass per feed."""
-    m = messages(spark, root)
-    parts = []
-    for f in FEEDS:
-        rows = ingest(m.withColumnRenamed("timestamp", "_broker_ts"), f, "declared",
-                      keep=("topic", "_broker_ts"), columns=("timestamp",))
-        parts.append(rows.select("topic", F.col("_broker_ts").alias("timestamp"),
-                                 F.col("timestamp").alias("event_time")))
-    return reduce(DataFrame.unionAll, parts)
+    """topic, broker timestamp and event_time of every feed message, in one scan."""
+    m = messages(spark, root).withColumnRenamed("timestamp", "_broker_ts")
+    rows = ingest_common(m, ("timestamp",), keep=("topic", "_broker_ts"))
+    return rows.select("topic", F.col("_broker_ts").alias("timestamp"),
+                       F.col("timestamp").alias("event_time"))
+
+
+def _device_rows(spark: SparkSession, root: str) -> DataFrame:
+    """topic, device_id and event time of every feed message, in one scan."""
+    return ingest_common(messages(spark, root), DEVICE_TIME)
 
 
 def dedup_resent_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -164,21 +164,19 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def device_id_variants(spark: SparkSession, root: str) -> DataFrame:
     """Device ids that differ only in case or surrounding white space, which split one device in
     two."""
-    return quality.device_id_variants(
-        quality.device_rows(list(all_declared(spark, root, DEVICE_TIME).values())))
+    return quality.device_id_variants(_device_rows(spark, root))
 
 
 def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
     """Device ids sending data without a planned route."""
-    return quality.unregistered_devices(
-        quality.device_rows(list(all_declared(spark, root, DEVICE_TIME).values())),
-        tables.routes(spark, root))
+    return quality.unregistered_devices(_device_rows(spark, root), tables.routes(spark, root))
 
 
 def tick_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per device: ticks seen in any feed, ticks complete in all five, and ticks each feed
     misses."""
-    return quality.tick_completeness(all_declared(spark, root, DEVICE_TIME))
+    return quality.tick_completeness_by_topic(_device_rows(spark, root),
+                                              [f.topic for f in FEEDS], [f.name for f in FEEDS])
 
 
 def join_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -189,9 +187,7 @@ def join_feeds(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_devices_hourly(spark: SparkSession, root: str,
                                    relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct devices per topic and event-time hour (HyperLogLog++)."""
-    rows = reduce(DataFrame.unionAll, [
-        df.select(F.lit(f"{name}_topic").alias("topic"), "device_id", "timestamp")
-        for name, df in all_declared(spark, root, DEVICE_TIME).items()])
+    rows = _device_rows(spark, root)
     rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
     return rows.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
         F.approx_count_distinct("device_id", relative_error).cast("double")

@@ -39,3 +39,11 @@ def test_batch_plans_run_without_python_udfs(spark, small, query):
     plan = _plan(query(spark, small))
     for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert op not in plan
+
+
+@pytest.mark.parametrize("query", [analytics.tick_completeness,
+                                   analytics.approx_distinct_devices_hourly],
+                         ids=lambda q: q.__name__)
+def test_shared_columns_of_all_feeds_come_from_one_scan(spark, small, query):
+    plan = _plan(query(spark, small))
+    assert plan.count("FileScan parquet") == 1 and plan.count("from_json(") == 1
