@@ -9,6 +9,8 @@ import pandas as pd
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in list(v))
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -28,8 +30,15 @@ def _norm(v):
 
 
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    df = df[columns].astype(object).where(pd.notna(df[columns]), None)
-    return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False)]
+    df = df[columns].astype(object)
+    return [tuple(_norm(None if _missing(v) else v) for v in r)
+            for r in df.itertuples(index=False)]
+
+
+def _missing(v) -> bool:
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return False
+    return bool(pd.isna(v))
 
 
 def _key(t):
