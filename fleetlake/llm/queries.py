@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.llm.documents import documents
 from fleetlake.llm.exact_dedup import exact_groups
+from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.mixing import cycling_weights, mixing_plan
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.quality_rules import quality_rules
+from fleetlake.llm.secrets import scan_secrets, summarize_secrets
 from fleetlake.llm.simhash import simhash_groups
+from fleetlake.session import new_run_dir
 
 #: Start and end weight of the sources in turn; their means are 5, 2 and 1.
 SCHEDULES = [(6.0, 4.0), (2.0, 2.0), (0.5, 1.5)]
@@ -43,3 +46,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words every document gives to a mix with weights 5, 2, 1 in turn."""
     docs = documents(spark, root)
     return mixing_plan(docs, cycling_weights(docs, SCHEDULES), max_repeats=3)
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, scanned into a new ledger."""
+    return summarize_secrets(scan_secrets(documents(spark, root), new_run_dir(spark, "secret-ledger")))
+
+
+def license_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licenses(documents(spark, root))
