@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlake.sources.tables import read_table
 
@@ -60,7 +61,6 @@ def map_texts(docs: DataFrame, keep: dict[str, str], text_col: str,
     kept = [T.StructField(name, source.schema[i].dataType) for i, name in enumerate(keep)]
     added = T.StructType.fromDDL(schema).fields
     out = T.StructType(kept + added)
-    from pyspark.sql.pandas.types import to_arrow_schema
     arrow = to_arrow_schema(out)
     n = len(kept)
 
@@ -80,3 +80,34 @@ def map_texts(docs: DataFrame, keep: dict[str, str], text_col: str,
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return source.mapInArrow(run, out)
+
+
+def map_batches(docs: DataFrame, keep: dict[str, str], text_col: str,
+                make: Callable[[], Callable[[list[bytes]], Iterable[Iterable]]], schema: str, rows: int = 512) -> DataFrame:
+    """Apply a Python function to whole texts, up to ``rows`` at a time.
+
+    Like ``map_texts``, but the function gets a list of texts and returns the
+    columns of ``schema``, one value per text in each.
+    """
+    source = docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep.values())],
+                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
+    out = T.StructType([T.StructField(name, source.schema[i].dataType) for i, name in enumerate(keep)]
+                       + T.StructType.fromDDL(schema).fields)
+    arrow, n = to_arrow_schema(out), len(keep)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = make()
+        for batch in batches:
+            for i in range(0, batch.num_rows, rows):
+                part = batch.slice(i, rows)
+                made = each(part.column(n).to_pylist())
+                columns = [part.column(k).cast(arrow.field(k).type) for k in range(n)]
+                columns += [pa.array(values, arrow.field(n + k).type) for k, values in enumerate(made)]
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+
+    return source.mapInArrow(run, out)
+
+
+def bounded_sample(rows: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of the id: the same ones on every run."""
+    return rows.orderBy(F.xxhash64(id_col), id_col).limit(most)

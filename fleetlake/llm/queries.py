@@ -6,17 +6,22 @@ Every function takes a session and the folder that holds ``documents.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.llm.documents import documents
 from fleetlake.llm.exact_dedup import exact_groups
 from fleetlake.llm.licenses import scan_licenses
+from fleetlake.llm.lm_scoring import score_texts
 from fleetlake.llm.mixing import cycling_weights, mixing_plan
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.quality_classifier import classify_quality
 from fleetlake.llm.quality_rules import quality_rules
 from fleetlake.llm.secrets import scan_secrets, summarize_secrets
 from fleetlake.llm.simhash import simhash_groups
+from fleetlake.llm.toxicity import score_toxicity
 from fleetlake.session import new_run_dir
+from fleetlake.sources.tables import read_table
 
 #: Start and end weight of the sources in turn; their means are 5, 2 and 1.
 SCHEDULES = [(6.0, 4.0), (2.0, 2.0), (0.5, 1.5)]
@@ -56,3 +61,30 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def license_findings(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document."""
     return scan_licenses(documents(spark, root))
+
+
+def _labels(spark: SparkSession, root: str, folds: int, held_out: int) -> tuple[DataFrame, Column]:
+    """Labels outside the held-out fold, and the test for that fold."""
+    in_fold = F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+    return read_table(spark, root, "labels").where(~in_fold), in_fold
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out."""
+    labels, held_out = _labels(spark, root, 4, 2)
+    return classify_quality(documents(spark, root), labels.select("doc_id", "quality")).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out."""
+    labels, held_out = _labels(spark, root, 5, 0)
+    return score_toxicity(documents(spark, root), labels.select("doc_id", "toxic")).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is not learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = score_texts(documents(spark, root), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
