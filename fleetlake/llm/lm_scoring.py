@@ -89,6 +89,13 @@ def contexts(classes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     return padded[:-2], padded[1:-1]
 
 
+def add_up(index: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sum the rows that share an index."""
+    width = rows.shape[1]
+    at = (index[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(at, rows.ravel(), n * width).reshape(n, width)
+
+
 def train(model: Model, second: np.ndarray, first: np.ndarray, target: np.ndarray, speed: list[np.ndarray],
           rng: np.random.Generator, noise: np.ndarray, rate: float = 0.1) -> None:
     """Tell real next words from noise words, one batch after the other, in place."""
@@ -102,13 +109,10 @@ def train(model: Model, second: np.ndarray, first: np.ndarray, target: np.ndarra
         false = context @ model.target[z].T + model.bias[z] - log_noise[z]
         real, false = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-false))
         on_context = real[:, None] * model.target[w] + false @ model.target[z]
-        steps = [np.zeros_like(x) for x in model]
-        np.add.at(steps[0], a, on_context)
-        np.add.at(steps[1], b, on_context)
-        np.add.at(steps[2], w, real[:, None] * context)
-        np.add.at(steps[2], z, false.T @ context)
-        np.add.at(steps[3], w, real)
-        np.add.at(steps[3], z, false.sum(0))
+        n = len(noise)
+        steps = [add_up(a, on_context, n), add_up(b, on_context, n),
+                 add_up(w, real[:, None] * context, n) + add_up(z, false.T @ context, n),
+                 np.bincount(w, real, n) + np.bincount(z, false.sum(0), n)]
         for values, seen, step in zip(model, speed, steps):  # adaptive steps
             step /= len(w)
             seen += step * step
