@@ -4,7 +4,7 @@ A line that more than ``max_documents`` different texts of one host contain
 is taken for boilerplate (menus, notices, footers) everywhere but in the first
 document that has it.  A document left with too few words is rejected.  Exact
 copies of a text count once, so that being copied does not condemn a text, and
-its first holder always keeps it.
+its first holder always keeps it.  A short text with words of its own stays.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def measures(text: bytes) -> Iterable[tuple]:
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_documents: int = 50, min_words: int = 20, max_repeated: float = 0.3) -> DataFrame:
+                  max_documents: int = 50, min_words: int = 20, max_repeated: float = 0.3,
+                  max_shared: float = 0.8) -> DataFrame:
     """One row per document with its measures and whether it is kept.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -84,9 +85,11 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeated))
     judged = measured.join(removed, ["host", "text_key"], "left").withColumns(
         {"n_shared_words": F.coalesce("n_shared_words", F.lit(0).cast("long")), "base_failed": failed})
+    depleted = ((F.col("n_words") - F.col("n_shared_words") < min_words)
+                & (F.col("n_shared_words") > F.col("n_words") * F.lit(max_shared)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("n_words") - F.col("n_shared_words") >= min_words)).alias("kept"),
+        (~F.col("base_failed") & ~depleted).alias("kept"),
         "n_shared_words", "text_key")
 
 
