@@ -5,25 +5,27 @@ passes them.  When a bounded input has been read completely, nothing moves
 the watermark any more, so the last windows would stay open.  A job that
 must finish therefore reads a second, tiny stream from a control folder it
 owns, unions it with its data, and, once the data is read, writes one
-marker row there whose event time lies far in the future.  The next
-micro-batch moves the watermark past every real window, and the marker's
-own window never closes, so it is never emitted.  Marker rows are not
-filtered out before the watermark (a filter on another column would be
-pushed below it); they form their own group or carry a NULL key.
+marker row there.  Its event time moves the watermark exactly to the end of
+the last open window and no further, so a later run of the same job still
+takes messages that come after that window.  Marker rows are not filtered
+out before the watermark (a filter on another column would be pushed below
+it); aggregates leave them out of their counts by the flag.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 END_FLAG = "_end_of_input"
-# Event time of the marker: beyond any real reading, and within the range
-# of both Spark and pandas timestamps (pandas stops in 2262).
-END_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def real_rows() -> Column:
+    """Number of rows that are not markers."""
+    return F.count(F.when(~F.col(END_FLAG), True))
 
 
 class InputEnd:
@@ -42,8 +44,8 @@ class InputEnd:
         control = self.spark.readStream.schema(self.schema).parquet(self.folder)
         return data.withColumn(END_FLAG, F.lit(False)).unionByName(control)
 
-    def mark(self, at: dt.datetime = END_TIME) -> None:
-        """Write a marker row at event time ``at``; it moves the watermark past all data."""
+    def mark(self, at: dt.datetime) -> None:
+        """Write a marker row at event time ``at``; it moves the watermark there, less its delay."""
         values = {f.name: None for f in self.schema.fields}
         values[self.time_column] = at
         values[END_FLAG] = True

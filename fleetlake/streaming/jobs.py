@@ -26,7 +26,7 @@ from fleetlake.operators.joins import join_feeds
 from fleetlake.operators.tracking import arrived
 from fleetlake.session import use_utc
 from fleetlake.sources.broker import ENVELOPE, is_kafka, read_log_stream
-from fleetlake.streaming.closing import END_TIME, InputEnd
+from fleetlake.streaming.closing import InputEnd, real_rows
 from fleetlake.streaming.lake import LakeLayout, feed_stream, path_exists, start_landing
 from fleetlake.streaming.runner import run_to_end, state_partitions, with_trigger
 from fleetlake.streaming.tables import (list_dirs, read_batches, read_latest, write_batch,
@@ -45,22 +45,35 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
     return with_trigger(w, trigger).start()
 
 
-def _run(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> None:
+def _run(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> dt.datetime | None:
+    """Run to the end of the input; the newest event time read, if any."""
     with state_partitions(df.sparkSession):
-        run_to_end([_sink(df, path, checkpoint, trigger)])
+        query = _sink(df, path, checkpoint, trigger)
+        run_to_end([query])
+    times = [p.eventTime["max"] for p in query.recentProgress if "max" in (p.eventTime or {})]
+    return dt.datetime.fromisoformat(max(times)) if times else None
 
 
-def _finish(run, end: InputEnd) -> None:
+def _window_end(length: dt.timedelta):
+    """When the window that holds an event time ends."""
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return lambda at: at + length - (at - start) % length
+
+
+def _finish(run, end: InputEnd, delay: str, closes) -> None:
     """Run to the end of the data, then twice more behind end-of-input markers.
 
-    The first marker raises the watermark past every real window; the second
-    makes sure a batch runs under that watermark, so every window is emitted.
+    ``closes`` gives the time at which everything up to the newest event time
+    is complete.  The first marker raises the watermark to that time; the
+    second makes sure a batch runs under it, so every window is emitted.
     """
-    run()
-    end.mark()
-    run()
-    end.mark(END_TIME + dt.timedelta(days=1))
-    run()
+    newest = run()
+    if newest is None:
+        return
+    wait = end.spark.sql(f"SELECT CAST(INTERVAL {delay} AS INTERVAL DAY TO SECOND)").first()[0]
+    for _ in range(2):
+        end.mark(closes(newest) + wait)
+        run()
 
 
 # ---------------------------------------------------------------- raw topics
@@ -139,16 +152,15 @@ def weather_windows(spark: SparkSession, source: str, out_root: str,
     end.prepare()
     s = end.attach(rows).withWatermark("timestamp", delay)
     agg = s.groupBy(F.window("timestamp", "1 hour").alias("w"), "condition").agg(
-        *weather_window_aggregates())
-    out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        real_rows().alias("readings"), *weather_window_aggregates()[1:])
+    out = agg.where("readings > 0").select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "condition", "readings", "avg_temperature", "avg_humidity",
                      "total_precipitation", "max_air_quality")
-    out = out.where(F.col("window_start") < F.lit(END_TIME))
 
     def run():
-        _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
+        return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end) if finish else run()
+    _finish(run, end, delay, _window_end(dt.timedelta(hours=1))) if finish else run()
     return spark.read.parquet(f"{out_root}/data")
 
 
@@ -198,14 +210,14 @@ def device_sessions_stream(spark: SparkSession, source: str, out_root: str,
     gap = f"{gap_s * 1_000_000 + 1} microseconds"
     sessions = pings.groupBy("device_id", F.session_window("timestamp", gap).alias("w")).agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("pings"))
-    out = sessions.where(F.col("w.start") < F.lit(END_TIME)).select(
+        real_rows().alias("pings"))
+    out = sessions.where("pings > 0").select(
         "device_id", "session_start", "session_end", "pings")
 
     def run():
-        _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
+        return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end) if finish else run()
+    _finish(run, end, delay, lambda at: at + dt.timedelta(seconds=gap_s, milliseconds=2)) if finish else run()
     return spark.read.schema(SESSION_SCHEMA).parquet(f"{out_root}/data")
 
 
@@ -256,7 +268,7 @@ def incident_counts(spark: SparkSession, source: str, out_root: str,
 
 
 def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "5 minutes",
-                delay: str = "10 minutes", finish: bool = True) -> DataFrame:
+                delay: str = DEFAULT_DELAY, finish: bool = True) -> DataFrame:
     """Messages and contract failures per topic in windows of broker time."""
     use_utc(spark)
     msgs = read_log_stream(spark, source, [f.topic for f in FEEDS])
@@ -268,17 +280,15 @@ def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "
     end.prepare()
     s = end.attach(audited).withWatermark("timestamp", delay)
     agg = s.groupBy("topic", F.window("timestamp", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
+        real_rows().alias("messages"),
         F.count(F.when(F.col("status") != "valid", True)).alias("invalid"))
-    # Drop the marker's window by its event time: a filter on another column
-    # would be pushed below the watermark and hide the marker from it.
-    out = agg.where(F.col("w.start") < F.lit(END_TIME)).select(
+    out = agg.where("messages > 0").select(
         "topic", F.col("w.start").alias("window_start"), "messages", "invalid")
 
     def run():
-        _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
+        return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end) if finish else run()
+    _finish(run, end, delay, _window_end(end.spark.sql(f"SELECT CAST(INTERVAL {window} AS INTERVAL DAY TO SECOND)").first()[0])) if finish else run()
     return spark.read.parquet(f"{out_root}/data")
 
 
@@ -379,9 +389,9 @@ def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFram
         trip_step_function(), TRIP_OUTPUT, TRIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def run():
-        _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
+        return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end) if finish else run()
+    _finish(run, end, delay, lambda at: at + dt.timedelta(milliseconds=3)) if finish else run()
     return spark.read.schema(TRIP_OUTPUT).parquet(f"{out_root}/data")
 
 

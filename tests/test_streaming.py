@@ -256,3 +256,29 @@ def test_dedup_with_two_minute_watermark_over_three_batches(spark):
     got = sorted(r.id for r in spark.read.schema(VEHICLE.declared).parquet(f"{run}/out").collect())
     # Late rows are judged against the previous batch's watermark: x passes, y is dropped.
     assert got == ["a", "b", "c", "d", "x"]
+
+
+def test_closed_streams_take_later_messages(spark, tmp_path):
+    """A finished run leaves the job open for hours that come later."""
+    import datetime as dt
+    import json
+
+    from fleetlake.streaming import jobs
+
+    log = str(tmp_path / "log.parquet")
+
+    def send(hours, first):
+        rows = []
+        for n, hour in enumerate(hours):
+            at = dt.datetime(2026, 3, 2, hour, 30, tzinfo=dt.timezone.utc)
+            value = {"id": f"r{hour}", "device_id": "d", "timestamp": at.strftime("%Y-%m-%dT%H:%M:%S"), "condition": "Sunny"}
+            rows.append(("weather_topic", 0, first + n, at, b"k", json.dumps(value).encode()))
+        spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary") \
+            .coalesce(1).write.mode("append").parquet(log)
+
+    for n, hours in enumerate([(1, 2), (3, 4)], 1):
+        send(hours, 10 * n)
+        windows = jobs.weather_windows(spark, log, str(tmp_path / "weather"))
+        health = jobs.feed_health(spark, log, str(tmp_path / "health"))
+        assert [r.readings for r in windows.collect()] == [1] * (2 * n)
+        assert [r.messages for r in health.collect()] == [1] * (2 * n)
