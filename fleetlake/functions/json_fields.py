@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # Accepted event-time text: date, 'T' or a space, time with seconds, an
 # optional fraction of one to six digits and an optional offset or 'Z'.
@@ -35,6 +35,7 @@ def parse_options(source_zone: str = "UTC") -> dict[str, str]:
         "timestampFormat": EVENT_TIME_FORMAT,
         "enableDateTimeParsingFallback": "false",
         "allowNonNumericNumbers": "false",
+        "allowSingleQuotes": "false",
         "timeZone": source_zone,
         "mode": "PERMISSIVE",
     }
@@ -46,10 +47,30 @@ def payload_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+# Event times that the format above would take although date and time have
+# nothing, or two characters, between them.
+BAD_SEPARATOR = r'"timestamp"\s*:\s*"\d{4}-\d{2}-\d{2}(T |\d)'
+
+
+def only_value(text: Column) -> Column:
+    """The text as a JSON array, which is broken if anything follows the value."""
+    return F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+
+
 def parse_payload(value: Column | str, schema: StructType | str,
                   source_zone: str = "UTC") -> Column:
     """Parse a JSON payload into a struct under ``schema``."""
-    return F.from_json(payload_text(value), schema, parse_options(source_zone))
+    text = payload_text(value)
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    values = F.from_json(only_value(text), ArrayType(schema), parse_options(source_zone))
+
+    def checked(record: Column) -> Column:
+        if "timestamp" not in schema.fieldNames():
+            return record
+        return record.withField("timestamp", F.when(~text.rlike(BAD_SEPARATOR), record["timestamp"]))
+
+    # The lambda binds the parsed array, so it is parsed once.
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, checked(F.get(v, F.lit(0))))), F.lit(0))
 
 
 def decode_position(location: Column | str) -> tuple[Column, Column]:

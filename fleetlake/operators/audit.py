@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, Feed
-from fleetlake.functions.json_fields import EVENT_TIME_FORMAT, payload_text
+from fleetlake.functions.json_fields import EVENT_TIME_FORMAT, only_value, payload_text
 
 
 def _type_ok(kind: Column, field: Column) -> Column:
@@ -30,7 +30,7 @@ def _type_ok(kind: Column, field: Column) -> Column:
                    & (F.array_size(elems) == 2)
                    & ~F.exists(elems, lambda e: F.is_variant_null(e)))
     text = F.try_variant_get(field, "$", "string")
-    is_time = (t == "BIGINT") | ((t == "STRING") & F.try_to_timestamp(
+    is_time = (t == "BIGINT") | ((t == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d") & F.try_to_timestamp(
         text, F.lit(EVENT_TIME_FORMAT)).isNotNull())
     return (F.when(kind == "integer", is_int).when(kind == "number", is_number)
             .when(kind == "position", is_position).when(kind == "timestamp", is_time)
@@ -48,8 +48,11 @@ def audit_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     m = messages.where(F.col("topic") == F.lit(feed.topic))
     m = m.select("topic", "partition", "offset", "timestamp", "key", "value",
                  payload_text("value").alias("_text"))
-    m = m.withColumn("_m", F.try_variant_get(F.try_parse_json("_text"), "$",
-                                             "map<string,variant>"))
+    # As an array of one value: text after the value breaks it.
+    values = F.try_variant_get(F.try_parse_json(only_value(F.col("_text"))), "$", "array<variant>")
+    m = m.withColumn("_m", F.try_variant_get(
+        F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0)),
+        "$", "map<string,variant>"))
     obj = F.col("_m")
     kinds = dict(feed.key_types)
     spec = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(kinds.get(k, "string")).alias("kind"))

@@ -1,11 +1,8 @@
 """An object store for camera images: one object per key, with content type.
 
 Objects are kept as a Parquet table (object_key, content, content_type,
-url), written with dynamic partition overwrite on a hash bucket of the key,
-so a rerun replaces objects with equal content instead of adding copies.
-The number of buckets follows the number of objects (about one bucket per
-``OBJECTS_PER_BUCKET``), so the write is spread over as many tasks as the
-data needs and small runs do not scatter into thousands of tiny files.  ``export_files`` additionally writes
+url) in a fixed number of hash buckets of the key.  A write replaces objects
+of equal key and keeps all others, so reruns and later uploads are safe.  ``export_files`` additionally writes
 one file per object for stores that serve plain files.
 """
 
@@ -17,18 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.session import is_local_path, local_path
+from fleetlake.sources.staging import stage
+from fleetlake.streaming.lake import path_exists
 
-OBJECTS_PER_BUCKET = 50_000
-MAX_KEY_BUCKETS = 65_536
+KEY_BUCKETS = 64
 
 
-def key_buckets_for(rows: int) -> int:
-    return max(1, min(MAX_KEY_BUCKETS, -(-rows // OBJECTS_PER_BUCKET)))
+def store_objects(objects: DataFrame, target: str, key_buckets: int = KEY_BUCKETS) -> None:
+    """Merge the objects into the store by key.
 
-
-def store_objects(objects: DataFrame, target: str, key_buckets: int) -> None:
-    """Write the objects, replacing the key buckets they fall in."""
-    out = objects.withColumn("key_bucket", F.pmod(F.xxhash64("object_key"), F.lit(key_buckets)))
+    ``key_buckets`` must stay the same for the life of a store.
+    """
+    spark = objects.sparkSession
+    out = objects.withColumn("key_bucket", F.pmod(F.xxhash64("object_key"), F.lit(key_buckets)).cast("int"))
+    if path_exists(spark, target):
+        out = stage(out, "new-objects")
+        others = (spark.read.parquet(target).join(out.select("key_bucket").distinct(), "key_bucket", "left_semi")
+                  .join(out.select("object_key"), "object_key", "left_anti"))
+        # Written elsewhere first: the buckets read here are replaced below.
+        out = stage(out.unionByName(others), "merged-objects")
     (out.repartition("key_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(target))
 

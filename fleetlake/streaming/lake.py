@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.feeds import FEEDS, Feed
 from fleetlake.operators.ingest import parse_records
-from fleetlake.session import is_local_path, local_path, use_utc
+from fleetlake.session import use_utc
 from fleetlake.sources.broker import read_log_stream
 from fleetlake.streaming.runner import run_to_end, with_trigger
 
@@ -43,9 +43,7 @@ def _table(feed: Feed | str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        import os
-        return os.path.exists(local_path(path))
+    """Whether the file system that Spark would use for ``path`` has it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
