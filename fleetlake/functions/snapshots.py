@@ -37,5 +37,5 @@ def chosen_source(primary: Column, secondary: Column) -> Column:
 def named_image(snapshot: Column) -> Column:
     """The image id a snapshot URL names (text after '/traffic_' before a final
     '.jpg', holding no '/'), or NULL when it names none."""
-    pattern = r"/traffic_([^/]*)\.jpg$"
+    pattern = r"/traffic_([^/]*)\.jpg\z"
     return F.when(snapshot.rlike(pattern), F.regexp_extract(snapshot, pattern, 1))

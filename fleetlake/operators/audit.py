@@ -9,8 +9,6 @@ duplicate keys does not parse into VARIANT and counts as unparseable.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +35,15 @@ def _type_ok(kind: Column, field: Column) -> Column:
             .otherwise(t == "STRING"))
 
 
-def audit_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """topic, partition, offset, status and sorted problems for one feed's messages.
+def audit_feed_contract(messages: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+    """Every message of the given feeds with its status and sorted problems.
 
-    The value is parsed once, into a VARIANT object viewed as a map from key
-    to VARIANT value; keys, presence and JSON types all come from that map.
-    The per-key check is one lambda over the feed's (key, kind) list, which
-    keeps the expression small however many keys a feed has.
+    The log is read once; each message is checked against the key list of its
+    topic.  The value is parsed once, into a VARIANT object viewed as a map
+    from key to VARIANT value; keys, presence and JSON types all come from
+    that map.
     """
-    m = messages.where(F.col("topic") == F.lit(feed.topic))
+    m = messages.where(F.col("topic").isin([f.topic for f in feeds]))
     m = m.select("topic", "partition", "offset", "timestamp", "key", "value",
                  payload_text("value").alias("_text"))
     # As an array of one value: text after the value breaks it.
@@ -54,9 +52,7 @@ def audit_messages(messages: DataFrame, feed: Feed) -> DataFrame:
         F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0)),
         "$", "map<string,variant>"))
     obj = F.col("_m")
-    kinds = dict(feed.key_types)
-    spec = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(kinds.get(k, "string")).alias("kind"))
-                     for k in feed.producer_keys])
+    spec = F.coalesce(*[F.when(F.col("topic") == f.topic, _key_kinds(f)) for f in feeds])
 
     def problem(e: Column) -> Column:
         fld = F.try_element_at(obj, e["k"])
@@ -65,8 +61,7 @@ def audit_messages(messages: DataFrame, feed: Feed) -> DataFrame:
                 .when(~_type_ok(e["kind"], fld), F.concat(F.lit("type:"), e["k"])))
 
     found = F.array_compact(F.transform(spec, problem))
-    expected = F.array(*[F.lit(k) for k in feed.producer_keys])
-    unknown = F.transform(F.array_except(F.map_keys(obj), expected),
+    unknown = F.transform(F.array_except(F.map_keys(obj), F.transform(spec, lambda e: e["k"])),
                           lambda k: F.concat(F.lit("unknown:"), k))
     all_problems = F.array_sort(F.array_distinct(F.concat(found, unknown)))
     no_value = F.col("value").isNull() | (F.length("value") == 0)
@@ -81,9 +76,11 @@ def audit_messages(messages: DataFrame, feed: Feed) -> DataFrame:
                     .otherwise(all_problems).alias("problems"))
 
 
-def audit_feed_contract(messages: DataFrame) -> DataFrame:
-    """The audit of every message of the five feed topics."""
-    return reduce(DataFrame.unionAll, [audit_messages(messages, f) for f in FEEDS])
+def _key_kinds(feed: Feed) -> Column:
+    """The feed's expected keys, each with the JSON type its value must have."""
+    kinds = dict(feed.key_types)
+    return F.array(*[F.struct(F.lit(k).alias("k"), F.lit(kinds.get(k, "string")).alias("kind"))
+                     for k in feed.producer_keys])
 
 
 def payload_key_drift(messages: DataFrame) -> DataFrame:

@@ -28,10 +28,14 @@ SEQ_FANOUT = 1024
 
 def route_step(routes: DataFrame) -> DataFrame:
     """Per-tick step of each route in latitude and longitude."""
+    return _with_steps(routes).select("device_id", "steps_used", "step_lat", "step_lon")
+
+
+def _with_steps(routes: DataFrame) -> DataFrame:
     steps = F.coalesce(F.col("steps"), F.lit(DEFAULT_STEPS))
     ok = steps > 0
     return routes.select(
-        "device_id", steps.cast("int").alias("steps_used"),
+        "device_id", "departed_at", "origin_lat", "origin_lon", "dest_lat", "dest_lon", steps.cast("int").alias("steps_used"),
         F.when(ok, (F.col("dest_lat") - F.col("origin_lat")) / steps).alias("step_lat"),
         F.when(ok, (F.col("dest_lon") - F.col("origin_lon")) / steps).alias("step_lon"))
 
@@ -41,19 +45,18 @@ def planned_ticks(routes: DataFrame, ticks: DataFrame, extra: tuple[str, ...] =
 
     Adds event_time (departure plus the gaps so far), the route's step and
     origin/destination, and ``latitude``/``longitude`` (NULL when the route
-    has no step).  ``extra`` names further tick columns to carry along.
+    has no step).  ``extra`` names further tick columns to carry along.  The
+    sums come before the join with the routes: a join would leave each device
+    in one partition, and the windows would accept that layout.
     """
-    r = route_step(routes).join(
-        routes.select("device_id", "departed_at", "origin_lat", "origin_lon", "dest_lat",
-                      "dest_lon"), "device_id")
     t = ticks.select("tick_id", "device_id", "seq", "gap_s", "jitter_lat", "jitter_lon", *extra)
-    t = t.join(r, "device_id", "inner")
     t = running_sums(t, ["device_id"], "seq", number_bucket("seq", SEQ_BUCKET), {
         "_gap_total": F.col("gap_s").cast("long"),
         "_n": F.lit(1).cast("long"),
         "_jlat": F.col("jitter_lat"),
         "_jlon": F.col("jitter_lon"),
     }, summary_fanout=SEQ_FANOUT)
+    t = t.join(_with_steps(routes), "device_id")
     t = t.withColumn("event_time", F.timestamp_add("SECOND", F.col("_gap_total"),
                                                    F.col("departed_at")))
     t = t.withColumn("latitude", F.col("origin_lat") + F.col("_n") * F.col("step_lat")

@@ -10,7 +10,7 @@ combining, which is balanced under skew by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import grid_cell, haversine_km
@@ -21,6 +21,8 @@ from fleetlake.operators.sequence import previous_values, running_sums, time_buc
 # device holding a third of all rows still gives bounded tasks, and the bucket
 # summary stays at most 2,016 rows per device and week.
 DEFAULT_BUCKET_SECONDS = 300
+# Copies of each route that a device's pings are spread over when they meet.
+ROUTE_SALTS = 16
 
 
 def tick_gap_check(pings: DataFrame, max_gap_s: float = 120.0,
@@ -106,34 +108,40 @@ def arrived(lat: F.Column, lon: F.Column, origin_lat: F.Column, origin_lon: F.Co
     return F.coalesce(lat_ok & lon_ok, F.lit(False))
 
 
-def arrival_summary(routes: DataFrame, pings: DataFrame) -> DataFrame:
-    """Per planned route: pings, first arrival time and pings before arrival."""
-    r = routes.select("device_id", "departed_at", "origin_lat", "origin_lon", "dest_lat",
-                      "dest_lon")
-    p = pings.select("device_id", "timestamp", "latitude", "longitude") \
-        .join(r.select("device_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon"),
-              "device_id", "inner")
-    p = p.withColumn("_arrived", arrived(F.col("latitude"), F.col("longitude"),
-                                         F.col("origin_lat"), F.col("origin_lon"),
-                                         F.col("dest_lat"), F.col("dest_lon")))
-    firsts = p.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.min(F.when(F.col("_arrived"), F.col("timestamp"))).alias("first_arrival_time"))
-    before = (p.select("device_id", "timestamp")
-              .join(firsts.select("device_id", "first_arrival_time"), "device_id")
-              .groupBy("device_id")
-              .agg(F.count(F.when(F.col("first_arrival_time").isNull()
-                                  | (F.col("timestamp") < F.col("first_arrival_time")), True))
-                   .alias("pings_before_arrival")))
-    out = r.select("device_id", "departed_at").join(firsts, "device_id", "left") \
-        .join(before, "device_id", "left")
-    return out.select(
-        "device_id", "departed_at",
-        F.coalesce(F.col("pings"), F.lit(0)).cast("long").alias("pings"),
-        F.col("first_arrival_time").isNotNull().alias("arrived"),
-        "first_arrival_time",
-        F.coalesce(F.col("pings_before_arrival"), F.lit(0)).cast("long")
-        .alias("pings_before_arrival"))
+def arrival_summary(routes: DataFrame, pings: DataFrame, salts: int = ROUTE_SALTS,
+                    bucket_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per planned route: pings, first arrival time and pings before arrival.
+
+    Every route is repeated once per salt, and a device's pings are spread
+    over the salts by time bucket.  Each bucket gives one summary row; only
+    those rows meet per device.
+    """
+    salt = F.pmod(F.col("_bucket"), F.lit(salts))
+    r = routes.select("device_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon",
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("_salt"))
+    p = (pings.select("device_id", "timestamp", "latitude", "longitude",
+                      time_bucket("timestamp", bucket_s).alias("_bucket"))
+         .withColumn("_salt", salt).join(r, ["device_id", "_salt"]))
+    there = arrived(*[F.col(c) for c in ("latitude", "longitude", "origin_lat", "origin_lon",
+                                         "dest_lat", "dest_lon")])
+    in_bucket = Window.partitionBy("device_id", "_salt", "_bucket")
+    p = p.select("device_id", "_salt", "_bucket", "timestamp",
+                 F.min(F.when(there, F.col("timestamp"))).over(in_bucket).alias("_first"))
+    buckets = p.groupBy("device_id", "_salt", "_bucket").agg(
+        F.count(F.lit(1)).alias("_pings"), F.min("_first").alias("_first"),
+        F.count(F.when(F.col("timestamp") < F.col("_first"), True)).alias("_before"))
+    first = F.min("_first").over(Window.partitionBy("device_id"))
+    buckets = buckets.withColumn("first_arrival_time", first)
+    before = (F.when(F.col("first_arrival_time").isNull() | (F.col("_first").isNull()
+                     & (F.col("_bucket") < time_bucket("first_arrival_time", bucket_s))), F.col("_pings"))
+              .when(F.col("_first") == F.col("first_arrival_time"), F.col("_before")))
+    found = buckets.groupBy("device_id").agg(
+        F.sum("_pings").alias("pings"), F.min("first_arrival_time").alias("first_arrival_time"),
+        F.sum(before).alias("pings_before_arrival"))
+    return routes.select("device_id", "departed_at").join(found, "device_id", "left").select(
+        "device_id", "departed_at", F.coalesce("pings", F.lit(0).cast("long")).alias("pings"),
+        F.col("first_arrival_time").isNotNull().alias("arrived"), "first_arrival_time",
+        F.coalesce("pings_before_arrival", F.lit(0).cast("long")).alias("pings_before_arrival"))
 
 
 def device_daily_summary(pings: DataFrame, weather: DataFrame, incidents: DataFrame) -> DataFrame:

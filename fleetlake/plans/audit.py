@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlake.feeds import FEEDS
 from fleetlake.operators import audit
-from fleetlake.operators.ingest import parse_records
-from fleetlake.plans.common import messages
+from fleetlake.plans.common import log_source, messages
 from fleetlake.session import new_run_dir
+from fleetlake.streaming.jobs import land_valid_messages
+from fleetlake.streaming.lake import LakeLayout
 
 
 def audit_feed_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -28,20 +27,7 @@ def quarantine_bad_messages(spark: SparkSession, root: str,
                             lake_root: str | None = None) -> DataFrame:
     """Land contract-valid messages in the five feed tables and quarantine the rest.
 
-    The audit is written once to a staging table (cutting its lineage), then
-    valid messages are parsed and appended to ``<lake_root>/data/<feed>_data``
-    and the others to ``<lake_root>/quarantine``; the quarantine is returned.
+    Running again on the same ``lake_root`` adds only messages not seen before.
     """
-    lake_root = lake_root or new_run_dir(spark, "quarantine")
-    audited = audit.audit_feed_contract(messages(spark, root))
-    staging = f"{lake_root}/_staging/audit"
-    audited.write.mode("overwrite").parquet(staging)
-    audited = spark.read.parquet(staging)
-    for f in FEEDS:
-        valid = audited.where((F.col("topic") == f.topic) & (F.col("status") == "valid"))
-        rows = parse_records(valid, f, "complete")
-        rows.write.mode("append").parquet(f"{lake_root}/data/{f.table}")
-    bad = audited.where(F.col("status") != "valid")
-    bad.write.mode("append").parquet(f"{lake_root}/quarantine")
-    return spark.read.parquet(f"{lake_root}/quarantine").select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "status", "problems")
+    layout = LakeLayout(lake_root or new_run_dir(spark, "quarantine"))
+    return land_valid_messages(spark, log_source(root), layout)

@@ -1,3 +1,2 @@
--- vehicle_topic replayed with partition 0 from offset 100, others from the start.
-SELECT topic, "partition", "offset", "timestamp", key, value FROM feed_messages
-WHERE topic = 'vehicle_topic' AND ("partition" <> 0 OR "offset" >= 100)
+-- vehicle_topic replayed with every partition from its earliest offset.
+SELECT topic, "partition", "offset", "timestamp", key, value FROM feed_messages WHERE topic = 'vehicle_topic'

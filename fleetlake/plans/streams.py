@@ -8,22 +8,21 @@ continuously when started with a processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.feeds import FEEDS, VEHICLE
+from fleetlake.feeds import VEHICLE
+from fleetlake.plans.common import log_source
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources import catalog, tables
 from fleetlake.streaming import jobs
+from fleetlake.streaming.compaction import compact_feed
 from fleetlake.streaming.lake import LakeLayout, land_feeds, landed_counts, read_landed
 
 DEFAULT_DATABASE = "fleet_lake"
 
 
-def log_source(root: str) -> str:
-    """The broker log of a table folder, as a stream source path."""
-    return tables.table_path(root, tables.FEED_MESSAGES)
-
-
 def land_five_feeds(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Land the five topics as lake tables; rows landed per feed."""
     use_utc(spark)
@@ -32,31 +31,21 @@ def land_five_feeds(spark: SparkSession, root: str, lake_root: str | None = None
     return landed_counts(spark, layout)
 
 
-def register_lake_tables(spark: SparkSession, root: str,
-                         database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Land the feeds, register the five tables by name, and count rows through SQL."""
-    use_utc(spark)
-    layout = LakeLayout(new_run_dir(spark, "lake"))
-    land_feeds(spark, log_source(root), layout)
-    db = f"{database}"
-    _reset_tables(spark, db)
-    names = catalog.register_feeds(spark, db, layout.root)
-    parts = [spark.sql(f"SELECT '{db}' AS database_name, '{n.split('.')[1]}' AS table_name, "
-                       f"count(*) AS row_count FROM {n}") for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
-
+def register_lake_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
+                         lake_root: str | None = None) -> DataFrame:
+    """Register the five tables of a lake by name and count their rows through SQL.
 
-def _reset_tables(spark: SparkSession, db: str) -> None:
-    """Point the database's feed tables at a new lake: drop the old definitions.
-
-    External tables keep their files; only catalog entries are dropped.
+    ``lake_root`` names an existing lake; without it the log is landed first.
     """
-    if spark.catalog.databaseExists(db):
-        for f in FEEDS:
-            spark.sql(f"DROP TABLE IF EXISTS {db}.{f.table}")
+    use_utc(spark)
+    if lake_root is None:
+        layout = LakeLayout(new_run_dir(spark, "lake"))
+        land_feeds(spark, log_source(root), layout)
+        lake_root = layout.root
+    names = catalog.register_feeds(spark, database, lake_root)
+    return reduce(DataFrame.unionAll, [
+        spark.sql(f"SELECT '{database}' AS database_name, '{n.split('.')[1]}' AS table_name, "
+                  f"count(*) AS row_count FROM {n}") for n in names])
 
 
 def preview_vehicle_table(spark: SparkSession, root: str,
@@ -73,9 +62,8 @@ def read_messages(spark: SparkSession, root: str, topic: str = "vehicle_topic")
 
 def replay_topic_from_offsets(spark: SparkSession, root: str, topic: str = "vehicle_topic",
                               starting_offsets: dict[int, int] | None = None) -> DataFrame:
-    """Replay a topic from per-partition offsets (default: partition 0 from offset 100)."""
-    offsets = {0: 100} if starting_offsets is None else starting_offsets
-    return jobs.replay_topic(spark, log_source(root), topic, offsets,
+    """Replay a topic from the given offsets; other partitions from their earliest one."""
+    return jobs.replay_topic(spark, log_source(root), topic, starting_offsets or {},
                              new_run_dir(spark, "replay"))
 
 
@@ -152,9 +140,7 @@ def resume_ingest_after_stop(spark: SparkSession, root: str, lake_root: str | No
 def compact_lake_files(spark: SparkSession, root: str,
                        target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Land the vehicle feed, compact its table, and read the compacted table."""
-    from fleetlake.sources.compaction import compact_table
     use_utc(spark)
     layout = LakeLayout(new_run_dir(spark, "lake"))
     land_feeds(spark, log_source(root), layout, feeds=(VEHICLE,))
-    path = compact_table(spark, layout.data(VEHICLE), target_bytes)
-    return spark.read.schema(VEHICLE.declared).parquet(path)
+    return compact_feed(spark, layout, VEHICLE, target_bytes)

@@ -9,6 +9,8 @@ which one they read.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,30 @@ def _kafka_servers(source: str) -> str:
     return source[len("kafka://"):]
 
 
+def kafka_options(source: str, topics: list[str] | None = None, starting_offsets: str = "earliest",
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """The options under which Spark's Kafka source reads the topics."""
+    options = {"kafka.bootstrap.servers": _kafka_servers(source), "startingOffsets": starting_offsets}
+    if topics:
+        options["subscribe"] = ",".join(topics)
+    else:
+        options["subscribePattern"] = ".*_topic"
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def replay_offsets(topic: str, starts: dict[int, int], partitions: int) -> str:
+    """Starting offsets of a topic as Kafka takes them: every partition listed.
+
+    -2 stands for the earliest offset.
+    """
+    unknown = [p for p in starts if not 0 <= p < partitions]
+    if unknown:
+        raise ValueError(f"{topic} has partitions 0 to {partitions - 1}, not {unknown}")
+    return json.dumps({topic: {str(p): starts.get(p, -2) for p in range(partitions)}})
+
+
 def read_log_stream(spark: SparkSession, source: str, topics: list[str] | None = None,
                     starting_offsets: str = "earliest",
                     max_files_per_trigger: int | None = None,
@@ -36,14 +62,8 @@ def read_log_stream(spark: SparkSession, source: str, topics: list[str] | None =
     files), the first micro-batch takes the whole backlog.
     """
     if is_kafka(source):
-        r = (spark.readStream.format("kafka")
-             .option("kafka.bootstrap.servers", _kafka_servers(source))
-             .option("startingOffsets", starting_offsets))
-        if max_offsets_per_trigger:
-            r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        r = r.option("subscribe", ",".join(topics)) if topics else \
-            r.option("subscribePattern", ".*_topic")
-        df = r.load()
+        df = spark.readStream.format("kafka").options(
+            **kafka_options(source, topics, starting_offsets, max_offsets_per_trigger)).load()
     else:
         r = spark.readStream.schema(ENVELOPE).format("parquet")
         if max_files_per_trigger:

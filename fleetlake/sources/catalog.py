@@ -1,8 +1,9 @@
 """Registering landed lake tables in Spark's catalog, and reading them by name.
 
 Each landed folder becomes an external Parquet table in one database, so it
-can be queried with SQL.  Registering again is harmless; after new files
-land, ``refresh`` makes them visible to queries by name.
+can be queried with SQL.  Registering again is harmless, and registering a
+lake at another place points the tables there; no table is ever dropped.
+After new files land, ``refresh`` makes them visible to queries by name.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ def register_tables(spark: SparkSession, database: str, locations: dict[str, str
                 from pyspark.sql.types import StructType
                 kwargs["schema"] = StructType.fromDDL(schemas[table])
             spark.catalog.createTable(full, path=path, source="parquet", **kwargs)
+        elif spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} exists and is not an external table")
+        else:
+            place = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{place}'")
         spark.catalog.refreshTable(full)
         names.append(full)
     return names

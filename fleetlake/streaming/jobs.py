@@ -11,22 +11,22 @@ with the end-of-input markers of ``fleetlake.streaming.closing``.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.feeds import EMERGENCY, FEEDS, VEHICLE, WEATHER
-from fleetlake.operators.audit import audit_messages
+from fleetlake.operators.audit import audit_feed_contract
 from fleetlake.operators.ingest import parse_records
 from fleetlake.operators.incidents import weather_window_aggregates
 from fleetlake.operators.joins import join_feeds
+from fleetlake.operators.pings import pings
 from fleetlake.operators.tracking import arrived
 from fleetlake.session import use_utc
-from fleetlake.sources.broker import ENVELOPE, is_kafka, read_log_stream
-from fleetlake.streaming.closing import InputEnd, real_rows
+from fleetlake.sources.broker import ENVELOPE, read_log_stream, replay_offsets
+from fleetlake.streaming.closing import END_FLAG, InputEnd, real_rows
 from fleetlake.streaming.lake import LakeLayout, feed_stream, path_exists, start_landing
 from fleetlake.streaming.runner import run_to_end, state_partitions, with_trigger
 from fleetlake.streaming.tables import (list_dirs, read_batches, read_latest, write_batch,
@@ -50,6 +50,10 @@ def _run(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None)
     with state_partitions(df.sparkSession):
         query = _sink(df, path, checkpoint, trigger)
         run_to_end([query])
+    return _newest_event_time(query)
+
+
+def _newest_event_time(query: StreamingQuery) -> dt.datetime | None:
     times = [p.eventTime["max"] for p in query.recentProgress if "max" in (p.eventTime or {})]
     return dt.datetime.fromisoformat(max(times)) if times else None
 
@@ -91,25 +95,21 @@ def read_topic(spark: SparkSession, source: str, topic: str, out_root: str,
 
 
 def replay_topic(spark: SparkSession, source: str, topic: str, starting_offsets: dict[int, int],
-                 out_root: str) -> DataFrame:
+                 out_root: str, partitions: int | None = None) -> DataFrame:
     """Reprocess a topic from chosen offsets per partition into a fresh table.
 
     ``out_root`` must be new: the replay gets its own checkpoint and output.
     Partitions without a starting offset start at their earliest offset.
+    With ``partitions``, the topic's partition count, Kafka skips what lies
+    before the starts; otherwise those messages are read and dropped.
     """
     use_utc(spark)
     if path_exists(spark, out_root):
         raise ValueError(f"replay output {out_root} exists; a replay needs a new path")
-    if is_kafka(source):
-        offsets = json.dumps({topic: {str(p): o for p, o in starting_offsets.items()}})
-        msgs = read_log_stream(spark, source, [topic], starting_offsets=offsets)
-    else:
-        msgs = read_log_stream(spark, source, [topic])
-        if starting_offsets:
-            starts = F.create_map(*[x for p, o in sorted(starting_offsets.items())
-                                    for x in (F.lit(int(p)), F.lit(int(o)).cast("long"))])
-            start = F.coalesce(F.try_element_at(starts, F.col("partition")), F.lit(0).cast("long"))
-            msgs = msgs.where(F.col("offset") >= start)
+    offsets = "earliest" if partitions is None else replay_offsets(topic, starting_offsets, partitions)
+    msgs = read_log_stream(spark, source, [topic], starting_offsets=offsets)
+    for partition, start in starting_offsets.items():
+        msgs = msgs.where((F.col("partition") != partition) | (F.col("offset") >= start))
     _run(msgs, f"{out_root}/data", f"{out_root}/checkpoint")
     return spark.read.schema(ENVELOPE).parquet(f"{out_root}/data")
 
@@ -127,6 +127,29 @@ def land_partitioned_by_date(spark: SparkSession, source: str, layout: LakeLayou
         layout.data(VEHICLE))
 
 
+QUARANTINE = f"{ENVELOPE}, status string, problems array<string>"
+
+
+def land_valid_messages(spark: SparkSession, source: str, layout: LakeLayout,
+                        trigger: str | None = None) -> DataFrame:
+    """Land messages that keep the record contract; the table of all others.
+
+    Every table has its own query and checkpoint, so each message lands once
+    in exactly one of the six tables, also over restarts.
+    """
+    use_utc(spark)
+    topics = [f.topic for f in FEEDS]
+    bad = audit_feed_contract(read_log_stream(spark, source, topics)).where("status != 'valid'")
+    table = f"{layout.root}/quarantine"
+    queries = [_sink(bad, table, f"{layout.root}/checkpoints/quarantine", trigger)]
+    for f in FEEDS:
+        valid = audit_feed_contract(read_log_stream(spark, source, [f.topic]), (f,)).where("status = 'valid'")
+        queries.append(start_landing(spark, source, layout, f, trigger,
+                                     records=parse_records(valid, f, "complete")))
+    run_to_end(queries)
+    return spark.read.schema(QUARANTINE).parquet(table)
+
+
 # ---------------------------------------------------------------- stateful jobs
 
 def dedup_within_watermark(spark: SparkSession, source: str, out_root: str,
@@ -206,9 +229,9 @@ def device_sessions_stream(spark: SparkSession, source: str, out_root: str,
     end = InputEnd(spark, f"{out_root}/control", rows.schema)
     end.prepare()
     s = end.attach(rows).withWatermark("timestamp", delay)
-    pings = s.dropDuplicatesWithinWatermark(["device_id", "timestamp"])
+    single = s.dropDuplicatesWithinWatermark(["device_id", "timestamp"])
     gap = f"{gap_s * 1_000_000 + 1} microseconds"
-    sessions = pings.groupBy("device_id", F.session_window("timestamp", gap).alias("w")).agg(
+    sessions = single.groupBy("device_id", F.session_window("timestamp", gap).alias("w")).agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
         real_rows().alias("pings"))
     out = sessions.where("pings > 0").select(
@@ -272,10 +295,7 @@ def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "
     """Messages and contract failures per topic in windows of broker time."""
     use_utc(spark)
     msgs = read_log_stream(spark, source, [f.topic for f in FEEDS])
-    audited = None
-    for f in FEEDS:
-        a = audit_messages(msgs, f).select("topic", "timestamp", "status")
-        audited = a if audited is None else audited.unionByName(a)
+    audited = audit_feed_contract(msgs).select("topic", "timestamp", "status")
     end = InputEnd(spark, f"{out_root}/control", audited.schema)
     end.prepare()
     s = end.attach(audited).withWatermark("timestamp", delay)
@@ -295,67 +315,41 @@ def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "
 # ---------------------------------------------------------------- trips
 
 TRIP_OUTPUT = "device_id string, timestamp timestamp, latitude double, longitude double, speed float"
-TRIP_STATE = ("first_arrival long, "
-              "buffer array<struct<ts:long, id:string, lat:double, lon:double, speed:float>>")
+FIRST_ARRIVALS = "device_id string, first_arrival timestamp"
 
 
-def trip_step_function():
-    """The per-device state function, built as a closure.
+def _before_arrival(out_root: str):
+    """foreachBatch: keep closed pings before their device's first arrival.
 
-    A closure is shipped to Python workers by value, so workers need only
-    pandas and pyspark, not this package.  Each call works on whole pandas
-    frames (no per-row Python): pings not yet behind the watermark wait in
-    the state; those behind it are emitted unless they lie at or after the
-    device's first arrival.
+    Pings close in event-time order over the batches, so the first arrived
+    ping that closes is the device's first arrival.  It is written to a table
+    of one row per arrived device, which cuts this batch and all later ones.
+    A retried batch replaces its own output.
     """
+    arrivals, trips = f"{out_root}/arrivals", f"{out_root}/data"
+
+    def known(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"{FIRST_ARRIVALS}, batch_id long").parquet(arrivals)
+
+    def process(closed: DataFrame, batch_id: int) -> None:
+        spark = closed.sparkSession
+        closed = closed.persist()
+        try:
+            new = (closed.where("arrived").groupBy("device_id")
+                   .agg(F.min("timestamp").alias("first_arrival")))
+            if any(n.startswith("batch_id=") for n, _ in list_dirs(spark, arrivals)):
+                earlier = known(spark).where(F.col("batch_id") < batch_id)
+                new = new.join(earlier.select("device_id"), "device_id", "left_anti")
+            write_batch(new, arrivals, batch_id)
+            first = known(spark).where(F.col("batch_id") <= batch_id).drop("batch_id")
+            kept = closed.join(first, "device_id", "left").where(
+                F.col("first_arrival").isNull() | (F.col("timestamp") < F.col("first_arrival")))
+            write_batch(kept.select("device_id", "timestamp", "latitude", "longitude", "speed"),
+                        trips, batch_id)
+        finally:
+            closed.unpersist()
 
-    def step(key, pdfs, state):
-        import pandas as pd
-
-        device = key[0]
-        frames = list(pdfs)
-        if device is None:
-            return
-        cols = ["ts_us", "id", "latitude", "longitude", "speed"]
-        first, buf = (state.get if state.exists else (None, []))
-        pending = pd.DataFrame([tuple(r) for r in (buf or [])], columns=cols)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if not state.hasTimedOut and frames:
-            new = pd.concat(frames, ignore_index=True)
-            new = new[new["ts_us"] >= wm_us]
-            hits = new.loc[new["arrived"].astype(bool), "ts_us"]
-            if len(hits):
-                first = int(hits.min()) if first is None else min(first, int(hits.min()))
-            pending = pd.concat([pending, new[cols]], ignore_index=True) if len(pending) else new[cols]
-        if len(pending):
-            # One ping per event time: the smallest id wins, NULL ids last.
-            pending = (pending.assign(_null=pending["id"].isna())
-                       .sort_values(["ts_us", "_null", "id"], na_position="last")
-                       .drop_duplicates("ts_us").drop(columns="_null"))
-            if first is not None:
-                pending = pending[pending["ts_us"] < first]
-        ready = pending[pending["ts_us"] < wm_us]
-        pending = pending[pending["ts_us"] >= wm_us]
-        if len(pending):
-            rows = [[int(t), None if pd.isna(i) else i, None if pd.isna(a) else float(a),
-                     None if pd.isna(o) else float(o), None if pd.isna(v) else float(v)]
-                    for t, i, a, o, v in pending[cols].itertuples(index=False)]
-            state.update((first, rows))
-            state.setTimeoutTimestamp(int(pending["ts_us"].min()) // 1000 + 1)
-        elif first is not None:
-            state.update((first, []))
-        elif state.exists:
-            state.remove()
-        if len(ready):
-            yield pd.DataFrame({
-                "device_id": device,
-                "timestamp": pd.to_datetime(ready["ts_us"].astype("int64"), unit="us"),
-                "latitude": ready["latitude"].astype("float64"),
-                "longitude": ready["longitude"].astype("float64"),
-                "speed": ready["speed"].astype("float32"),
-            })
-
-    return step
+    return process
 
 
 def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFrame,
@@ -364,35 +358,39 @@ def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFram
                               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Each routed device's pings strictly before its first arrival, from the live feed.
 
-    Arrival uses the route's quadrant rule.  A ping is emitted once the
-    watermark passes it, when no earlier arrival can still appear; pings at
-    or after the first arrival are dropped.  Per-device state is the first
-    arrival time and the pings not yet behind the watermark.  A device's rows
-    of one micro-batch meet in one Python task, so on a live broker bound the
-    micro-batch with ``max_offsets_per_trigger``.
+    Readings of one device and event time form one ping, which takes the
+    values of the smallest id; it closes once the watermark passes it.  Only
+    closed pings are tested for arrival (the route's quadrant rule) and
+    emitted, so nothing is withdrawn later.  State is keyed by device and
+    time: a device with very many readings is spread over all tasks.
     """
     rows = feed_stream(spark, source, VEHICLE, "complete",
                        max_offsets_per_trigger=max_offsets_per_trigger)
-    rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-    r = routes.select("device_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
-    j = rows.join(r, "device_id", "inner")
-    j = j.select("device_id", "timestamp", "id", "latitude", "longitude", "speed",
-                 arrived(F.col("latitude"), F.col("longitude"), F.col("origin_lat"),
-                         F.col("origin_lon"), F.col("dest_lat"), F.col("dest_lon"))
-                 .alias("arrived"))
-    end = InputEnd(spark, f"{out_root}/control", j.schema)
+    rows = rows.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "device_id", "timestamp", "id", "speed", "latitude", "longitude")
+    end = InputEnd(spark, f"{out_root}/control", rows.schema)
     end.prepare()
-    s = end.attach(j).withWatermark("timestamp", delay)
-    s = s.select("device_id", F.unix_micros("timestamp").alias("ts_us"), "timestamp", "id",
-                 "latitude", "longitude", "speed", F.coalesce("arrived", F.lit(False)).alias("arrived"))
-    out = s.groupBy("device_id").applyInPandasWithState(
-        trip_step_function(), TRIP_OUTPUT, TRIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    # Markers have no device; a name keeps them past the filters on device_id.
+    marked = end.attach(rows).withColumn("device_id", F.coalesce("device_id", F.lit("")))
+    closed = pings(marked.withWatermark("timestamp", delay),
+                   ("speed", "latitude", "longitude", END_FLAG)).where(~F.col(END_FLAG))
+    r = routes.select("device_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+    # A plain copy of the time: batches cannot be joined on a column that has a watermark.
+    at = F.timestamp_micros(F.unix_micros("timestamp")).alias("timestamp")
+    closed = closed.join(r, "device_id").select(
+        "device_id", at, "latitude", "longitude", "speed",
+        arrived(*[F.col(c) for c in ("latitude", "longitude", "origin_lat", "origin_lon",
+                                     "dest_lat", "dest_lon")]).alias("arrived"))
 
     def run():
-        return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
+        with state_partitions(spark):
+            query = (closed.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
+                     .foreachBatch(_before_arrival(out_root)).trigger(availableNow=True).start())
+            run_to_end([query])
+        return _newest_event_time(query)
 
     _finish(run, end, delay, lambda at: at + dt.timedelta(milliseconds=3)) if finish else run()
-    return spark.read.schema(TRIP_OUTPUT).parquet(f"{out_root}/data")
+    return read_batches(spark, f"{out_root}/data", TRIP_OUTPUT)
 
 
 # ---------------------------------------------------------------- late rows

@@ -8,6 +8,7 @@ so one broken feed cannot go unnoticed while the rest keep running.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,17 +20,19 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
-    """Start stateful queries with ``n`` state partitions (default: one per core).
+    """Start stateful queries with ``n`` state partitions.
 
-    A stateful query fixes its number of state-store partitions at its first
-    start (later restarts reuse the checkpointed number), and every partition
-    is a state store committed each micro-batch.  One per core, capped at the
-    session's shuffle partitions, keeps that overhead in proportion to the
-    cluster.  The session setting is restored afterwards.
+    A stateful query keeps the number of its first start for good.  On a
+    cluster the default is the session's shuffle partitions, however few
+    executors are up at that moment.  In local mode, where the cores are
+    fixed, more partitions than cores only cost time.  The session setting is
+    restored afterwards.
     """
     old = spark.conf.get(SHUFFLE_PARTITIONS)
     if n is None:
-        n = max(1, min(int(old), spark.sparkContext.defaultParallelism))
+        n = int(old)
+        if re.fullmatch(r"local(\[[^,\]]*(,[^\]]*)?\])?", spark.sparkContext.master):
+            n = min(n, spark.sparkContext.defaultParallelism)
     spark.conf.set(SHUFFLE_PARTITIONS, str(n))
     try:
         yield n
@@ -45,34 +48,16 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for bounded queries to finish; a failure of any of them is raised.
+    """Wait until every query has ended; the first failure stops the others and is raised.
 
-    ``awaitTermination`` raises the query's own error, and the ``finally``
-    stops whatever is still running.
+    All queries are polled in turn, so with continuous queries, which never
+    end by themselves, a failure of any of them is noticed within seconds.
     """
     try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        _stop_all(queries)
-
-
-def supervise(queries: Sequence[StreamingQuery]) -> None:
-    """Run continuous queries until the first one ends; then stop all of them.
-
-    Each query is polled, so a failure of any of them is noticed within a
-    second; the failure is raised after all queries are stopped.
-    """
-    if not queries:
-        return
-    try:
-        while all(q.isActive for q in queries):
-            for q in queries:
-                if q.awaitTermination(1):
-                    break
-        for q in queries:
-            if not q.isActive and q.exception() is not None:
-                raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+        waiting = list(queries)
+        while waiting:
+            # awaitTermination raises the error of a query that failed.
+            waiting = [q for q in waiting if not q.awaitTermination(0.5)]
     finally:
         _stop_all(queries)
 

@@ -91,3 +91,16 @@ def test_bucketed_operators_match_plain_windows(spark, rows, width, fanout):
     want2 = df.select("k", "t", F.count(F.lit(1)).over(
         w.rangeBetween(Window.unboundedPreceding, 0)).alias("wn"))
     assert sums.join(want2, ["k", "t"]).where("n != wn").count() == 0
+
+
+def test_staging_area_deletes_what_it_staged(spark):
+    import os
+
+    from fleetlake.session import local_path, work_root
+    from fleetlake.sources.staging import stage, staging_area
+    folder = local_path(work_root(spark))
+    before = set(os.listdir(folder))
+    with staging_area(spark):
+        assert stage(spark.range(3), "numbers").count() == 3
+        assert set(os.listdir(folder)) > before
+    assert set(os.listdir(folder)) == before

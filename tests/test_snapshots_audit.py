@@ -1,7 +1,9 @@
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
+from fleetlake.feeds import FEEDS
 from fleetlake.functions.placeholder import placeholder_jpeg
 from fleetlake.operators import audit, snapshots
 from fleetlake.plans import audit as audit_plans
@@ -83,10 +85,15 @@ def test_audit_statuses_and_problems(spark):
 
 
 def test_quarantine_partitions_all_messages(spark, small):
-    q = audit_plans.quarantine_bad_messages(spark, small)
+    lake = f"{spark.sparkContext.getCheckpointDir()}/quarantine-{uuid.uuid4().hex}"
     audited = audit_plans.audit_feed_contract(spark, small)
-    assert q.count() == audited.where("status != 'valid'").count()
-    assert q.where("status = 'valid'").count() == 0
+    bad = audited.where("status != 'valid'").count()
+    for _ in range(2):  # the second run adds nothing
+        q = audit_plans.quarantine_bad_messages(spark, small, lake)
+        assert q.count() == bad and q.where("status = 'valid'").count() == 0
+        landed = sum(spark.read.schema(f.schema("complete")).parquet(f"{lake}/data/{f.table}").count()
+                     for f in FEEDS)
+        assert landed + bad == audited.count()
 
 
 def test_payload_key_drift_flags_lost_fields(spark, small):

@@ -195,6 +195,52 @@ def test_read_and_replay_topic(spark, small):
     _same_multiset(rep, want)
 
 
+def test_kafka_replay_lists_every_partition():
+    from fleetlake.sources.broker import kafka_options, replay_offsets
+    assert kafka_options("kafka://a:1,b:2", ["gps_topic"], replay_offsets("gps_topic", {1: 7}, 3), 500) == {
+        "kafka.bootstrap.servers": "a:1,b:2", "subscribe": "gps_topic", "maxOffsetsPerTrigger": "500",
+        "startingOffsets": '{"gps_topic": {"0": -2, "1": 7, "2": -2}}'}
+
+
+def test_existing_lake_is_registered_and_refreshed(spark):
+    from fleetlake.sources.catalog import refresh
+    run = _run_dir(spark, "register")
+    log, layout = f"{run}/log", LakeLayout(f"{run}/lake")
+    _write_batch(spark, log, [_vehicle(1, 0)], 0)
+    land_feeds(spark, log, layout)
+    for _ in range(2):
+        counts = streams.register_lake_tables(spark, "", "fleet_existing", layout.root)
+        assert {r.table_name: r.row_count for r in counts.collect()}["vehicle_data"] == 1
+    _write_batch(spark, log, [_vehicle(2, 1)], 10)
+    land_feeds(spark, log, layout)
+    refresh(spark, ["fleet_existing.vehicle_data"])
+    assert spark.table("fleet_existing.vehicle_data").count() == 2
+
+
+def test_trip_ping_takes_the_smallest_id_and_later_messages(spark):
+    """Made-up trip from (0, 0) to (1, 1): the copy that has arrived loses to a smaller id."""
+    run = _run_dir(spark, "trip")
+    log = f"{run}/log"
+    routes = spark.createDataFrame([("D", 0.0, 0.0, 1.0, 1.0)],
+                                   "device_id string, origin_lat double, origin_lon double, "
+                                   "dest_lat double, dest_lon double")
+
+    def ping(rid, minute, at):
+        return ("vehicle_topic", f'{{"id":"{rid}","device_id":"D","timestamp":'
+                                 f'"2026-03-02T10:{minute:02d}:00","speed":20,"location":[{at},{at}]}}')
+
+    def minutes():
+        out = jobs.trip_until_arrival_stream(spark, log, routes, f"{run}/out")
+        return sorted(r.timestamp.minute for r in out.collect())
+
+    _write_batch(spark, log, [ping("b", 1, 2), ping("a", 1, 0.5), ping("c", 2, 0.6)], 0)
+    assert minutes() == [1, 2]
+    _write_batch(spark, log, [ping("d", 3, 0.7), ping("e", 4, 1), ping("f", 5, 0.9)], 10)
+    assert minutes() == [1, 2, 3]
+    _write_batch(spark, log, [ping("g", 6, 0.9)], 20)
+    assert minutes() == [1, 2, 3]
+
+
 def test_partitioned_landing_prunes_by_date(spark, small):
     got = streams.write_lake_partitioned_by_date(spark, small)
     v = ingest(tables.feed_messages(spark, small), VEHICLE, "declared")
@@ -206,7 +252,7 @@ def test_partitioned_landing_prunes_by_date(spark, small):
 
 
 def test_compaction_keeps_rows_and_is_idempotent(spark, small):
-    from fleetlake.sources.compaction import compact_table
+    from fleetlake.streaming.compaction import compact_feed
     run = _run_dir(spark, "compact")
     log = f"{run}/log"
     msgs = tables.feed_messages(spark, small)
@@ -217,16 +263,20 @@ def test_compaction_keeps_rows_and_is_idempotent(spark, small):
     before = read_landed(spark, layout, VEHICLE)
     n_before = len(before.inputFiles())
     assert n_before >= 4
-    once = compact_table(spark, layout.data(VEHICLE))
-    after = spark.read.schema(VEHICLE.declared).parquet(once)
+    after = compact_feed(spark, layout, VEHICLE)
     assert len(after.inputFiles()) == 1
     _same_multiset(after, before)
-    assert compact_table(spark, once) == once
+    again = compact_feed(spark, layout, VEHICLE)
+    assert again.inputFiles() == after.inputFiles()
+    # Landing goes on, and the next run takes over only what is new.
+    _write_batch(spark, log, [_vehicle("later", 5)], 10**6)
+    land_feeds(spark, log, layout, feeds=(VEHICLE,))
+    _same_multiset(compact_feed(spark, layout, VEHICLE), read_landed(spark, layout, VEHICLE))
+    assert read_landed(spark, layout, VEHICLE).where("id = 'later'").count() == 1
 
 
-def test_supervise_stops_all_when_one_fails(spark):
+def test_one_failed_continuous_query_stops_all(spark):
     from fleetlake.sources.broker import read_log_stream
-    from fleetlake.streaming.runner import supervise
     run = _run_dir(spark, "supervise")
     log = f"{run}/log"
     _write_batch(spark, log, [_vehicle(1, 0)], 0)
@@ -239,7 +289,7 @@ def test_supervise_stops_all_when_one_fails(spark):
     bad = (read_log_stream(spark, log).writeStream.foreachBatch(broken)
            .option("checkpointLocation", f"{run}/bad").trigger(processingTime="1 second").start())
     with pytest.raises(Exception):
-        supervise([good, bad])
+        run_to_end([good, bad])
     assert not good.isActive and not bad.isActive
 
 

@@ -3,7 +3,7 @@
 import json
 
 from fleetlake.feeds import GPS
-from fleetlake.operators.audit import audit_messages
+from fleetlake.operators.audit import audit_feed_contract
 from fleetlake.operators.ingest import ingest
 from tests.conftest import messages_df
 
@@ -21,7 +21,7 @@ def test_only_one_whole_object_is_a_record(spark):
     good, broken, times = texts()
     sent = messages_df(spark, [(GPS.topic, t) for t in [good, *broken, *times, good.replace("T07", " 07")]])
     rows = {r.offset: r for r in ingest(sent, GPS, keep=("offset",)).collect()}
-    status = {r.offset: (r.status, r.problems) for r in audit_messages(sent, GPS).collect()}
+    status = {r.offset: (r.status, r.problems) for r in audit_feed_contract(sent, (GPS,)).collect()}
     n = len(broken)
     assert rows[0].id == "a" and rows[0].timestamp is not None and status[0] == ("valid", [])
     for i in range(1, n + 1):
