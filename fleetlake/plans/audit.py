@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.feeds import FEEDS
 from fleetlake.operators import audit
-from fleetlake.plans.common import log_source, messages
+from fleetlake.operators.reconcile import reconcile
+from fleetlake.plans.common import all_declared, log_source, messages
 from fleetlake.session import new_run_dir
 from fleetlake.streaming.jobs import land_valid_messages
-from fleetlake.streaming.lake import LakeLayout
+from fleetlake.streaming.lake import LakeLayout, read_landed
 
 
 def audit_feed_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +33,9 @@ def quarantine_bad_messages(spark: SparkSession, root: str,
     """
     layout = LakeLayout(lake_root or new_run_dir(spark, "quarantine"))
     return land_valid_messages(spark, log_source(root), layout)
+
+
+def reconcile_lake_with_broker(spark: SparkSession, root: str, lake_root: str) -> DataFrame:
+    """Rows a lake lost or landed twice, per feed and day, measured against the broker log."""
+    layout = LakeLayout(lake_root)
+    return reconcile(all_declared(spark, root), {f.name: read_landed(spark, layout, f) for f in FEEDS})

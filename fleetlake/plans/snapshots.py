@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.operators import evidence
 from fleetlake.operators import snapshots as snaps
-from fleetlake.plans.common import parsed
+from fleetlake.plans.common import analytic, parsed
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources import tables
 from fleetlake.sources.objects import read_objects, store_objects
@@ -45,3 +46,13 @@ def store_camera_snapshots(spark: SparkSession, root: str, bucket: str = DEFAULT
     target = target or new_run_dir(spark, "snapshots")
     store_objects(objects, target)
     return read_objects(spark, target)
+
+
+def incident_camera_evidence(spark: SparkSession, root: str, within_s: int = 300,
+                             within_km: float = 2.0) -> DataFrame:
+    """For each incident, the usable camera image taken nearby and closest in time."""
+    place = ("timestamp", "latitude", "longitude")
+    return evidence.incident_camera_evidence(
+        analytic(spark, root, "emergency", ("id", *place)),
+        analytic(spark, root, "traffic", ("snapshot", *place)), tables.snapshots(spark, root),
+        within_s, within_km)

@@ -39,6 +39,12 @@ def kafka_options(source: str, topics: list[str] | None = None, starting_offsets
     return options
 
 
+def session_kafka_options(spark: SparkSession) -> dict[str, str]:
+    """Further source options, as set by ``spark.fleetlake.kafka.<option>``."""
+    prefix = "spark.fleetlake.kafka."
+    return {k[len(prefix):]: v for k, v in spark.conf.getAll.items() if k.startswith(prefix)}
+
+
 def replay_offsets(topic: str, starts: dict[int, int], partitions: int) -> str:
     """Starting offsets of a topic as Kafka takes them: every partition listed.
 
@@ -63,6 +69,7 @@ def read_log_stream(spark: SparkSession, source: str, topics: list[str] | None =
     """
     if is_kafka(source):
         df = spark.readStream.format("kafka").options(
+            **session_kafka_options(spark),
             **kafka_options(source, topics, starting_offsets, max_offsets_per_trigger)).load()
     else:
         r = spark.readStream.schema(ENVELOPE).format("parquet")

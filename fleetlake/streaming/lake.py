@@ -24,7 +24,7 @@ from fleetlake.feeds import FEEDS, Feed
 from fleetlake.operators.ingest import parse_records
 from fleetlake.session import use_utc
 from fleetlake.sources.broker import read_log_stream
-from fleetlake.streaming.runner import run_to_end, with_trigger
+from fleetlake.streaming.runner import run_to_end, stop_all, with_trigger
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,14 @@ def land_feeds(spark: SparkSession, source: str, layout: LakeLayout,
                feeds: tuple[Feed, ...] = FEEDS, trigger: str | None = None,
                max_files_per_trigger: int | None = None) -> None:
     """Land every feed with one query each; a failure of any query fails the job."""
-    queries = [start_landing(spark, source, layout, f, trigger,
-                             max_files_per_trigger=max_files_per_trigger) for f in feeds]
-    run_to_end(queries)
+    queries: list[StreamingQuery] = []
+    try:
+        for f in feeds:
+            queries.append(start_landing(spark, source, layout, f, trigger,
+                                         max_files_per_trigger=max_files_per_trigger))
+        run_to_end(queries)
+    finally:
+        stop_all(queries)  # also when a later feed could not start
 
 
 def read_landed(spark: SparkSession, layout: LakeLayout, feed: Feed) -> DataFrame:

@@ -59,10 +59,10 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             # awaitTermination raises the error of a query that failed.
             waiting = [q for q in waiting if not q.awaitTermination(0.5)]
     finally:
-        _stop_all(queries)
+        stop_all(queries)
 
 
-def _stop_all(queries: Sequence[StreamingQuery]) -> None:
+def stop_all(queries: Sequence[StreamingQuery]) -> None:
     """Stop every query still running, even if stopping one of them fails."""
     errors = []
     for q in queries:

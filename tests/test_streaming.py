@@ -1,8 +1,10 @@
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake import land
 from fleetlake.feeds import FEEDS, VEHICLE
 from fleetlake.operators.audit import audit_feed_contract
 from fleetlake.operators.ingest import ingest
@@ -293,6 +295,25 @@ def test_one_failed_continuous_query_stops_all(spark):
     assert not good.isActive and not bad.isActive
 
 
+def test_landing_job_stops_when_its_last_feed_fails(spark):
+    from fleetlake.feeds import EMERGENCY
+    from fleetlake.sources.broker import session_kafka_options
+    run = _run_dir(spark, "job")
+    log, layout = f"{run}/log", LakeLayout(f"{run}/lake")
+    _write_batch(spark, log, [_vehicle(1, 0)], 0)
+    # A file where the last feed's table should be: its query cannot write.
+    local = layout.data(EMERGENCY).removeprefix("file:")
+    os.makedirs(os.path.dirname(local))
+    with open(local, "w") as f:
+        f.write("not a folder")
+    with pytest.raises(Exception):
+        land.main([log, layout.root, "--trigger", "1 second"])
+    assert not [q for q in spark.streams.active if (q.name or "").startswith("land_")]
+    spark.conf.set("spark.fleetlake.kafka.kafka.security.protocol", "SASL_SSL")
+    assert session_kafka_options(spark) == {"kafka.security.protocol": "SASL_SSL"}
+    spark.conf.unset("spark.fleetlake.kafka.kafka.security.protocol")
+
+
 def test_dedup_with_two_minute_watermark_over_three_batches(spark):
     run = _run_dir(spark, "dedup2")
     log = f"{run}/log"
