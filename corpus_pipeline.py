@@ -14,15 +14,15 @@ from fleetlake.llm.documents import documents
 from fleetlake.llm.exact_dedup import drop_copies
 from fleetlake.llm.mixing import cycling_weights, mix_documents
 from fleetlake.llm.packing import pack_documents
-from fleetlake.llm.quality_rules import drop_rejected
+from fleetlake.llm.quality_rules import clean_documents
 from fleetlake.llm.queries import SCHEDULES
 from fleetlake.llm.simhash import drop_near_copies
 from fleetlake.sources.staging import stage
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Reject short, repetitive and depleted documents."""
-    return drop_rejected(docs)
+    """Remove boilerplate lines and reject short, repetitive and depleted documents."""
+    return clean_documents(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -90,9 +90,11 @@ def mixing_plan(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, id_co
     def use(n: Column) -> Column:
         begin = F.col("start") + n * F.col("source_size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.col("due") - begin))
-        part = (begin + words / 2) / F.col("due")
+        # A source without words, or a text without words at its start, has no position.
+        part = (begin + words / 2) / F.nullif(F.col("due"), F.lit(0))
         ahead = 1 + F.col("tilt")
-        position = 2 * part / (ahead + F.sqrt(F.greatest(F.lit(0.0), ahead * ahead - 4 * F.col("tilt") * part)))
+        pace = ahead + F.sqrt(F.greatest(F.lit(0.0), ahead * ahead - 4 * F.col("tilt") * part))
+        position = 2 * part / F.nullif(pace, F.lit(0.0))
         return F.struct(position.alias("position"), words.cast("long").alias("words"))
 
     uses = F.filter(F.array(*[use(F.lit(n)) for n in range(max_repeats)]), lambda u: u["words"] > 0)

@@ -71,8 +71,30 @@ def test_shared_lines_deplete_documents(spark):
     assert kept == {0, 100, 101, 102, 200, 202, *range(300, 309)}
     assert got[201].n_words == 0 and got[201].base_failed
     assert got[5].n_shared_words == 25 and not got[5].base_failed
-    left = quality_rules.drop_rejected(docs, max_documents=5)
-    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == kept
+    left = quality_rules.clean_documents(docs, max_documents=5)
+    assert left.columns == docs.columns
+    texts = {i: t for i, t, *_ in rows if i in kept}
+    assert {r.doc_id: r.text for r in left.collect()} == texts | {i: texts[i].split("\n")[1] for i in (100, 101, 102)}
+
+
+def test_only_boilerplate_lines_leave_a_text(spark):
+    own = lambda i: " ".join(f"own{i}x{j}" for j in range(25))
+    rows = [(i, f"{own(i)}\n\n  Read\tMORE here \r\n\nend {i}\n", "a", "x") for i in range(8)]
+    rows += [(3, rows[3][1], "a", "x"), (3, rows[3][1], "b", "x"), (None, rows[4][1], "a", "x"), (50, own(50) + "\nread more", "a", "x")]
+    left = quality_rules.clean_documents(spark.createDataFrame(rows, SCHEMA), max_documents=5).collect()
+    first = min(i for i in range(8))
+    want = [(i, t if i in (first, 50) or s == "b" else t.replace("  Read\tMORE here \r\n", ""), s, x) for i, t, s, x in rows]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
+
+
+def test_sources_without_words_get_no_share(spark):
+    rows = [(1, "", "a", "x"), (2, None, "a", "x"), (3, "one two", "b", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = mixing.mixing_plan(docs, mixing.cycling_weights(docs, [(5.0, 5.0), (2.0, 2.0)])).collect()
+    assert {r.doc_id: r.taken for r in plan} == {1: 0, 2: 0, 3: 2}
+    late = spark.createDataFrame([("a", 0.0, 1.0), ("b", 0.0, 1.0)], "source string, start_weight double, end_weight double")
+    docs = spark.createDataFrame([*rows, (4, " ", "b", "x")], SCHEMA)
+    assert {r.doc_id: r.taken for r in mixing.mixing_plan(docs, late).collect()} == {1: 0, 2: 0, 3: 2, 4: 0}
 
 
 def test_measures_follow_their_definitions():
