@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
-from fleetlake.operators import broker, incidents, joins, quality, tracking
+from fleetlake.operators import broker, eta, incidents, joins, quality, tracking
 from fleetlake.operators.ingest import ingest_common
 from fleetlake.plans.common import all_declared, analytic, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
@@ -53,6 +53,12 @@ def arrival_summary(spark: SparkSession, root: str) -> DataFrame:
                                     stage(vehicle_pings(spark, root, POSITION), "pings"))
 
 
+def predict_arrival_time(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted arrival at every ping of a vehicle under way, learnt from other vehicles' trips."""
+    return eta.predict_arrivals(tables.routes(spark, root),
+                                stage(vehicle_pings(spark, root, POSITION), "pings"))
+
+
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per device and UTC day: pings and mean speed, weather rows and mean temperature,
     distinct incidents."""

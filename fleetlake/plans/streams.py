@@ -48,6 +48,13 @@ def register_lake_tables(spark: SparkSession, root: str, database: str = DEFAULT
                   f"count(*) AS row_count FROM {n}") for n in names])
 
 
+def crawl_lake_catalog(spark: SparkSession, lake_root: str,
+                       database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Find the tables and columns of an existing lake from its files and bring the catalog up to
+    date; one row per table and column with the number of values."""
+    return catalog.filled_columns(spark, catalog.crawl(spark, lake_root, database))
+
+
 def preview_vehicle_table(spark: SparkSession, root: str,
                           database: str = DEFAULT_DATABASE) -> DataFrame:
     """The sample query on the registered vehicle table: ten rows through SQL."""
