@@ -1,8 +1,9 @@
 """Quality rules: text repetition, and lines that many documents of a host share.
 
-A line that more than ``max_documents`` different texts of one host contain
-is taken for boilerplate (menus, notices, footers) everywhere but in the first
-document that has it.  A document left with too few words is rejected.  Exact
+A line that more than the share ``max_share`` of a host's different texts
+contain is taken for boilerplate (menus, notices, footers) everywhere but in the
+first document that has it.  The share makes the rule act alike on small and
+large hosts; up to ``max_documents`` texts may always have a line in common.  A document left with too few words is rejected.  Exact
 copies of a text count once, so that being copied does not condemn a text, and
 its first holder always keeps it.  A short text with words of its own stays.
 ``clean_documents`` applies both decisions: boilerplate lines leave the texts
@@ -72,8 +73,8 @@ def without_lines(text: Column, keys: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_documents: int = 50, min_words: int = 20, max_repeated: float = 0.3,
-                  max_shared: float = 0.8) -> DataFrame:
+                  max_documents: int = 5, max_share: float = 0.06, min_words: int = 20,
+                  max_repeated: float = 0.3, max_shared: float = 0.8) -> DataFrame:
     """One row per document with its measures and whether it is kept.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -91,8 +92,10 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = measured.groupBy("host", "text_key").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
     lines = (texts.select("host", "text_key", "doc_id", F.inline("lines"))
              .groupBy("host", "line", "text_key", "doc_id").agg(F.sum("words").alias("words")))
+    hosts = measured.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
     shared = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("first"))
-              .where(F.col("n") > max_documents).select("host", "line", F.col("first.text_key").alias("first_key")))
+              .where(F.col("n") > max_documents).join(hosts, "host").where(F.col("n") > F.col("n_texts") * F.lit(max_share))
+              .select("host", "line", F.col("first.text_key").alias("first_key")))
     removed = (lines.join(shared, ["host", "line"]).where("text_key <> first_key")
                .groupBy("host", "text_key").agg(F.sum("words").alias("n_shared_words"), F.collect_set("line").alias("shared_lines")))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeated))

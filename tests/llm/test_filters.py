@@ -87,6 +87,17 @@ def test_only_boilerplate_lines_leave_a_text(spark):
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
 
 
+def test_boilerplate_is_a_share_of_the_host(spark):
+    own = lambda i: " ".join(f"own{i}x{j}" for j in range(25))
+    menu = lambda i, n: "\nhome about contact" if i % 10 < n else ""
+    rows = [(i, own(i) + menu(i, 5), "small", "x") for i in range(20)]
+    rows += [(i, own(i) + menu(i, 1) + ("\nyes." if i % 25 == 3 else ""), "large", "x") for i in range(1000, 2500)]
+    got = quality_rules.quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    cut = {r.doc_id: r.n_shared_words for r in got if r.n_shared_words}
+    # The menu goes from hosts of any size; a short line that 60 of 1,500 texts happen to have stays.
+    assert cut == {i: 3 for i, t, *_ in rows if "home" in t and i not in (0, 1000)}
+
+
 def test_sources_without_words_get_no_share(spark):
     rows = [(1, "", "a", "x"), (2, None, "a", "x"), (3, "one two", "b", "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
