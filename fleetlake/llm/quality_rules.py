@@ -3,9 +3,10 @@
 A line that more than the share ``max_share`` of a host's different texts
 contain is taken for boilerplate (menus, notices, footers) everywhere but in the
 first document that has it.  The share makes the rule act alike on small and
-large hosts; up to ``max_documents`` texts may always have a line in common.  A document left with too few words is rejected.  Exact
-copies of a text count once, so that being copied does not condemn a text, and
-its first holder always keeps it.  A short text with words of its own stays.
+large hosts; up to ``max_documents`` texts may always have a line in common.
+A document left with fewer than ``min_words`` words is rejected, as any text of
+that length is.  Exact copies of a text count once, so that being copied does not
+condemn a text, and its first holder always keeps it.
 ``clean_documents`` applies both decisions: boilerplate lines leave the texts
 and rejected documents leave the table.
 """
@@ -74,7 +75,7 @@ def without_lines(text: Column, keys: Column) -> Column:
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                   max_documents: int = 5, max_share: float = 0.06, min_words: int = 20,
-                  max_repeated: float = 0.3, max_shared: float = 0.8) -> DataFrame:
+                  max_repeated: float = 0.3) -> DataFrame:
     """One row per document with its measures and whether it is kept.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
@@ -101,11 +102,9 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeated))
     judged = measured.join(removed, ["host", "text_key"], "left").withColumns(
         {"n_shared_words": F.coalesce("n_shared_words", F.lit(0).cast("long")), "base_failed": failed})
-    depleted = ((F.col("n_words") - F.col("n_shared_words") < min_words)
-                & (F.col("n_shared_words") > F.col("n_words") * F.lit(max_shared)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~depleted).alias("kept"),
+        (~F.col("base_failed") & (F.col("n_words") - F.col("n_shared_words") >= min_words)).alias("kept"),
         "n_shared_words", F.coalesce("shared_lines", F.array().cast("array<long>")).alias("shared_lines"),
         F.col("host").alias("host_key"), "text_key")
 

@@ -98,6 +98,13 @@ def test_boilerplate_is_a_share_of_the_host(spark):
     assert cut == {i: 3 for i, t, *_ in rows if "home" in t and i not in (0, 1000)}
 
 
+def test_no_stub_is_left_of_a_text(spark):
+    own = lambda i, n: " ".join(f"own{i}x{j}" for j in range(n))
+    rows = [(i, own(i, 15 + i) + "\nhome about contact news search help", "a", "x") for i in range(10)]
+    left = quality_rules.clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: len(r.text.split()) for r in left} == {0: 21} | {i: 15 + i for i in range(5, 10)}
+
+
 def test_sources_without_words_get_no_share(spark):
     rows = [(1, "", "a", "x"), (2, None, "a", "x"), (3, "one two", "b", "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
