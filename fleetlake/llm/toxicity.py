@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -148,6 +149,16 @@ def choose_terms(texts_with: dict[str, set[int]], least: float) -> list[str]:
     return chosen
 
 
+def words_under(stems: list[str], terms: Iterable[str]) -> list[str]:
+    """The whole words among ``terms`` that begin with one of the stems.
+
+    A stem takes no misspelling, since one letter off a beginning fits too many
+    words; the words it stands for do.
+    """
+    known = set(stems)
+    return sorted(t for t in terms if not t.endswith("*") and any(f"{t[:n]}*" in known for n in STEMS))
+
+
 class Toxicity(NamedTuple):
     terms: list[str]
     harmless: frozenset[str]
@@ -177,6 +188,7 @@ def fit(sample: DataFrame, precision: float = 0.9) -> Toxicity:
         for term in row.terms:
             texts_with[term].add(n_toxic)
     terms = choose_terms(texts_with, least_texts(len(often), n_toxic / max(1, n_toxic + clean.count())))
+    terms += words_under(terms, texts_with)
 
     def evidence(harmless: frozenset[str]) -> list[tuple[int, dict[str, str]]]:
         def make():

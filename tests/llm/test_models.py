@@ -61,6 +61,17 @@ def test_toxic_documents_of_a_held_out_half(spark):
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, known.limit(0)).collect())
 
 
+def test_misspelled_forms_of_a_stem_are_found(spark):
+    rng = random.Random(4)
+    # Invented insults: the more forms there are, the more a common beginning explains.
+    rows = [(i % 3 == 0, prose(rng, 30) + (" " + ["grolk", "grolks", "grolkish"][i // 3 % 3] if i % 3 == 0 else "")) for i in range(180)]
+    model = toxicity.fit(spark.createDataFrame([(int(t), x) for t, x in rows], "toxic int, text string"))
+    assert "grolk*" in model.terms
+    seen = toxicity.Evidence(model.terms, model.harmless)
+    assert [seen.of(w.encode()) for w in ("groolk", "grollks", "grolkers")] == [{"near": "groolk"}, {"near": "grollks"}, {"exact": "grolkers"}]
+    assert not seen.of(b"grand")
+
+
 def test_quotation_weighs_differently():
     seen = toxicity.Evidence(["grolk"])
     assert seen.of(b"you grolk, go") == {"exact": "grolk"}
