@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.documents import bounded_sample, map_batches, map_texts
+from fleetlake.llm.documents import bounded_sample, map_batches
 from fleetlake.sources.staging import stage
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -29,7 +29,6 @@ OPENING, CLOSING = re.compile("[\"“«„]"), re.compile("[\"”»“]")
 WINDOW = 60  # characters on either side of a match
 STEMS = range(4, 9)  # lengths of word beginnings that may become terms
 FUZZY_FROM = 5  # terms of so many letters may have one wrong
-MOST_TERMS = 20_000
 
 
 class Lexicon:
@@ -168,26 +167,18 @@ class Toxicity(NamedTuple):
 
 def fit(sample: DataFrame, precision: float = 0.9) -> Toxicity:
     """Learn lexicon and weights from a bounded sample with ``id``, ``toxic`` and ``text``."""
-    toxic, clean = sample.where("toxic = 1"), sample.where("toxic = 0")
-    each = lambda: lambda text: [(t,) for t in _terms_of(text)]
-    often = (map_texts(toxic, {}, "text", each, "term string").groupBy("term").count()
-             .where("count > 1").orderBy(F.desc("count"), "term").limit(MOST_TERMS))
-    often = {r.term: r["count"] for r in often.collect()}
-
-    def in_clean():
-        return lambda texts: [[list(_terms_of(t) & often.keys()) for t in texts]]
-
-    elsewhere = (map_batches(clean, {}, "text", in_clean, "terms array<string>").select(F.explode("terms").alias("term"))
-                 .groupBy("term").count())
-    elsewhere = {r.term: r["count"] for r in elsewhere.collect()}
-    telling = {t for t, n in often.items() if n >= precision * (n + elsewhere.get(t, 0))}
+    toxic = sample.where("toxic = 1")
+    each = lambda: lambda texts: [[list(_terms_of(t)) for t in texts]]
+    often = stage(map_batches(sample, {"toxic": "toxic"}, "text", each, "terms array<string>").select("toxic", F.explode("terms").alias("term"))
+                  .groupBy("term").agg(F.sum("toxic").alias("n"), F.count("*").alias("all")).where("n > 1"), "toxic-terms")
+    telling = {r.term for r in often.where(F.col("n") >= F.col("all") * F.lit(precision)).select("term").collect()}
     texts_with = defaultdict(set)
     held = map_batches(toxic, {}, "text", lambda: lambda texts: [[list(_terms_of(t) & telling) for t in texts]], "terms array<string>")
     n_toxic = 0
     for n_toxic, row in enumerate(held.toLocalIterator(), 1):
         for term in row.terms:
             texts_with[term].add(n_toxic)
-    terms = choose_terms(texts_with, least_texts(len(often), n_toxic / max(1, n_toxic + clean.count())))
+    terms = choose_terms(texts_with, least_texts(often.count(), n_toxic / max(1, sample.count())))
     terms += words_under(terms, texts_with)
 
     def evidence(harmless: frozenset[str]) -> list[tuple[int, dict[str, str]]]:

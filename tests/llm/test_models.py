@@ -72,6 +72,14 @@ def test_misspelled_forms_of_a_stem_are_found(spark):
     assert not seen.of(b"grand")
 
 
+def test_common_words_do_not_push_out_toxic_ones(spark):
+    rng = random.Random(7)
+    common = " ".join({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(5000)})
+    # The invented insult stands in fewer toxic texts than 25,000 harmless words and beginnings do.
+    rows = [(int(i < 30), common + (" grolk" if i < 20 else "")) for i in range(90)]
+    assert "grolk" in toxicity.fit(spark.createDataFrame(rows, "toxic int, text string")).terms
+
+
 def test_quotation_weighs_differently():
     seen = toxicity.Evidence(["grolk"])
     assert seen.of(b"you grolk, go") == {"exact": "grolk"}
