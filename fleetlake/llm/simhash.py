@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
@@ -186,6 +186,15 @@ def near_links(values: DataFrame, max_bits: int = 4, max_at_anchor: int = MAX_AT
             .mapInArrow(_compare(max_bits), "a long, b long"))
 
 
+def _rooted(marked: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``bits``, their aggregate ``first`` and ``root``, which near fingerprints share."""
+    if max_bits // len(PARTS) > 2:
+        raise ValueError("anchors are laid out for at most 8 differing bits")
+    values = marked.groupBy("bits").agg(first.alias("first"))
+    roots = connected_components(near_links(values.select("bits"), max_bits)).withColumnRenamed("node", "bits")
+    return values.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document with its fingerprint and near-duplicate group.
@@ -196,26 +205,28 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     like any other.  Repeated rows each keep their row; a NULL id is never the
     smallest unless a group has no other.  An empty table gives no rows.
     """
-    if max_bits // len(PARTS) > 2:
-        raise ValueError("anchors are laid out for at most 8 differing bits")
     marked = stage(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
-    first = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(first.select("bits"), max_bits)).withColumnRenamed("node", "bits")
-    rooted = first.join(roots, "bits", "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(marked, F.min("doc_id"), max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(smallest, "root").select("bits", "component_id")
     return marked.join(groups, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
-    Rows without an id cannot be named and stay; of rows that repeat an id,
-    one stays.
+    Rows without an id cannot be named and stay, one of each text.  Different
+    texts under one id are told apart by their hashes.
     """
-    keep = (simhash_groups(docs, id_col, text_col, **options)
-            .where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("_keep_id")).distinct())
-    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(whole_text(text_col)))
-    return (docs.join(keep, docs[id_col].eqNullSafe(keep["_keep_id"]), "left_semi").withColumn("_unnamed", unnamed)
-            .dropDuplicates([id_col, "_unnamed"]).select(*docs.columns))
+    keyed = docs.withColumn("_key", F.xxhash64(whole_text(text_col)))
+    marked = stage(map_texts(keyed, {"doc_id": id_col, "text_key": "_key"}, text_col,
+                             lambda: lambda text: [(fingerprint(text, words_per_shingle),)], "bits long"), "fingerprints")
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    keep = (_rooted(marked, F.min(named), max_bits).groupBy("root").agg(F.min("first").alias("first"))
+            .where("first is not null").select("first.doc_id", "first.text_key")
+            .union(marked.where("doc_id is null").select("doc_id", "text_key"))
+            .withColumnsRenamed({"doc_id": "_keep_id", "text_key": "_keep_key"}))
+    return (keyed.join(keep, keyed[id_col].eqNullSafe(keep["_keep_id"]) & (keyed["_key"] == keep["_keep_key"]), "left_semi")
+            .dropDuplicates([id_col, "_key"]).select(*docs.columns))

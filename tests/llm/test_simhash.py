@@ -102,3 +102,10 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.root for r in connected_components(links).collect()}
     assert got == {**{i: 0 for i in range(1, 61)}, 101: 100}
+
+
+def test_different_texts_under_one_id_stay(spark):
+    text = lambda k: " ".join(f"{k}{j}" for j in range(60))
+    rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("a")), (3, text("c")), (None, text("c")), (None, text("d"))]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in left) == [(0, "c"), (0, "d"), (1, "a"), (1, "b"), (3, "c")]
