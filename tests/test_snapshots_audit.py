@@ -1,10 +1,11 @@
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
-from fleetlake.functions.placeholder import placeholder_jpeg
+from fleetlake.functions.placeholder import PLACEHOLDER_JPEG, placeholder_jpeg
 from fleetlake.operators import audit, snapshots
 from fleetlake.plans import audit as audit_plans
 from fleetlake.plans import snapshots as snapshot_plans
@@ -13,6 +14,11 @@ from tests.conftest import messages_df
 SNAPS = "id string, fetched_at timestamp_ntz, primary_image binary, secondary_image binary"
 
 
+def test_placeholder_is_one_constant():
+    assert placeholder_jpeg() is PLACEHOLDER_JPEG
+    assert hashlib.sha256(PLACEHOLDER_JPEG).hexdigest() == "6b618f852e7589caad3ad71e358be539fe0396735339f52a3dd294bb431b3861"
+
+
 def test_placeholder_is_a_one_pixel_baseline_jpeg():
     b = placeholder_jpeg()
     assert b[:2] == b"\xff\xd8" and b[-2:] == b"\xff\xd9"
