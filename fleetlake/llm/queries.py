@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.documents import documents
 from fleetlake.llm.exact_dedup import exact_groups
+from fleetlake.llm.infilling import fill_in_middle, restored
 from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.lm_scoring import score_texts
+from fleetlake.llm.merkle import fold_proof, merkle_manifest, row_digest
 from fleetlake.llm.mixing import cycling_weights, mixing_plan
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.quality_classifier import classify_quality
 from fleetlake.llm.quality_rules import quality_rules
 from fleetlake.llm.secrets import scan_secrets, summarize_secrets
 from fleetlake.llm.simhash import simhash_groups
+from fleetlake.llm.suffix_dedup import remove_repeats
 from fleetlake.llm.toxicity import score_toxicity
 from fleetlake.session import new_run_dir
 from fleetlake.sources.tables import read_table
@@ -88,3 +91,31 @@ def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = score_texts(documents(spark, root), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur twice."""
+    spans = F.col("spans")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeats(documents(spark, root), length=400).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size(spans).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a copy in which half the texts lost their line breaks."""
+    columns = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    found = row_digest(columns | {"text": F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))})
+    manifest = merkle_manifest(documents(spark, root), row_digest(columns), keep={"found": found})
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                           fold_proof(F.col("found"), F.col("proof")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored again."""
+    return fill_in_middle(documents(spark, root)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"))
