@@ -48,8 +48,9 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 # Event times that the format above would take although date and time have
-# nothing, or two characters, between them.
-BAD_SEPARATOR = r'"timestamp"\s*:\s*"\d{4}-\d{2}-\d{2}(T |\d)'
+# nothing, or two characters, between them; and where they may stand in a message.
+BAD_SEPARATOR = r"\d{4}-\d{2}-\d{2}(T |\d)"
+BAD_TIME = rf'"timestamp"\s*:\s*"{BAD_SEPARATOR}'
 
 
 def only_value(text: Column) -> Column:
@@ -67,7 +68,10 @@ def parse_payload(value: Column | str, schema: StructType | str,
     def checked(record: Column) -> Column:
         if "timestamp" not in schema.fieldNames():
             return record
-        return record.withField("timestamp", F.when(~text.rlike(BAD_SEPARATOR), record["timestamp"]))
+        # A message may hold such a time in a nested object too; only then is the record's own looked up.
+        own = F.from_json(only_value(text), "array<struct<timestamp: string>>", parse_options(source_zone))[0]["timestamp"]
+        good = ~text.rlike(BAD_TIME) | ~own.rlike(rf"\A{BAD_SEPARATOR}")
+        return record.withField("timestamp", F.when(good, record["timestamp"]))
 
     # The lambda binds the parsed array, so it is parsed once.
     return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, checked(F.get(v, F.lit(0))))), F.lit(0))

@@ -11,16 +11,20 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.feeds import VEHICLE
+from fleetlake.feeds import EMERGENCY, VEHICLE, WEATHER
 from fleetlake.plans.common import log_source
+from fleetlake.plans.snapshots import store_camera_snapshots
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources import catalog, tables
 from fleetlake.streaming import jobs
-from fleetlake.streaming.compaction import compact_feed
+from fleetlake.streaming.backfill import restore_lost_fields
+from fleetlake.streaming.compaction import compact_feed, compaction_report
+from fleetlake.streaming.erasure import erase_device
 from fleetlake.streaming.lake import LakeLayout, land_feeds, landed_counts, read_landed
 
-DEFAULT_DATABASE = "fleet_lake"
+DEFAULT_DATABASE = "vehicle_lake"
 
 
 def land_five_feeds(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
@@ -90,7 +94,7 @@ def stream_dedup_within_watermark(spark: SparkSession, root: str,
 def stream_weather_windows(spark: SparkSession, root: str,
                            delay: str = jobs.DEFAULT_DELAY) -> DataFrame:
     """Hourly weather windows per condition from the live feed, each emitted once when closed."""
-    return jobs.weather_windows(spark, log_source(root), new_run_dir(spark, "weather"), delay)
+    return jobs.weather_windows(spark, log_source(root), new_run_dir(spark, "weather"), delay, finish=True)
 
 
 def stream_join_feeds(spark: SparkSession, root: str, delay: str = jobs.DEFAULT_DELAY) -> DataFrame:
@@ -108,13 +112,13 @@ def stream_trip_until_arrival(spark: SparkSession, root: str,
     """Each routed device's live pings before its first arrival, emitted once certain."""
     use_utc(spark)
     return jobs.trip_until_arrival_stream(spark, log_source(root), tables.routes(spark, root),
-                                          new_run_dir(spark, "trips"), delay)
+                                          new_run_dir(spark, "trips"), delay, finish=True)
 
 
 def stream_device_sessions(spark: SparkSession, root: str, gap_s: int = 600) -> DataFrame:
     """Driving sessions from the live vehicle stream; ends equal to device_sessions."""
     return jobs.device_sessions_stream(spark, log_source(root), new_run_dir(spark, "sessions"),
-                                       gap_s)
+                                       gap_s, finish=True)
 
 
 def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +128,7 @@ def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, root: str) -> DataFrame:
     """Messages and contract failures per topic in five-minute windows of broker time."""
-    return jobs.feed_health(spark, log_source(root), new_run_dir(spark, "health"))
+    return jobs.feed_health(spark, log_source(root), new_run_dir(spark, "health"), finish=True)
 
 
 def stream_late_rows_side_output(spark: SparkSession, root: str,
@@ -151,3 +155,37 @@ def compact_lake_files(spark: SparkSession, root: str,
     layout = LakeLayout(new_run_dir(spark, "lake"))
     land_feeds(spark, log_source(root), layout, feeds=(VEHICLE,))
     return compact_feed(spark, layout, VEHICLE, target_bytes)
+
+
+def lake_file_report(spark: SparkSession, lake_root: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Compact the five tables of an existing lake; files and bytes of each before and after."""
+    use_utc(spark)
+    return compaction_report(spark, LakeLayout(lake_root), target_bytes)
+
+
+def erase_device_data(spark: SparkSession, root: str, device: str = "QZ-9990001", lake_root: str | None = None,
+                      images: str | None = None) -> DataFrame:
+    """Delete all that one device has sent; rows and images removed per table.
+
+    ``lake_root`` and ``images`` name an existing lake and image store; without
+    them the log is landed and the images are stored first.
+    """
+    use_utc(spark)
+    if lake_root is None:
+        lake_root = new_run_dir(spark, "lake")
+        land_feeds(spark, log_source(root), LakeLayout(lake_root))
+    if images is None:
+        images = new_run_dir(spark, "snapshots")
+        store_camera_snapshots(spark, root, target=images)
+    return erase_device(spark, LakeLayout(lake_root), images, device)
+
+
+def backfill_lost_fields(spark: SparkSession, root: str, held_from: str = "2026-03-05 00:00:00",
+                         lake_root: str | None = None) -> DataFrame:
+    """Restore what the declared incident and weather schemas lost, from messages that arrived
+    since ``held_from`` (UTC); the rebuilt incident table."""
+    use_utc(spark)
+    layout = LakeLayout(lake_root or new_run_dir(spark, "lake"))
+    held = tables.feed_messages(spark, root).where(F.col("timestamp") >= F.lit(held_from).cast("timestamp"))
+    restore_lost_fields(spark, log_source(root), held, layout, WEATHER)
+    return restore_lost_fields(spark, log_source(root), held, layout, EMERGENCY)

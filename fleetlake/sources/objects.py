@@ -1,9 +1,9 @@
 """An object store for camera images: one object per key, with content type.
 
-Objects are kept as a Parquet table (object_key, content, content_type,
-url) in a fixed number of hash buckets of the key.  A write replaces objects
-of equal key and keeps all others, so reruns and later uploads are safe.  ``export_files`` additionally writes
-one file per object for stores that serve plain files.
+Objects are rows of a Parquet table (object_key, content, content_type, url).
+An upload adds files of its own and rewrites only the files that hold objects
+of the same keys, so reruns and later uploads are safe.  ``export_files``
+additionally writes one file per object for stores that serve plain files.
 """
 
 from __future__ import annotations
@@ -11,34 +11,35 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from fleetlake.session import is_local_path, local_path
+from fleetlake.sources.file_table import FileTable
 from fleetlake.sources.staging import stage
-from fleetlake.streaming.lake import path_exists
 
-KEY_BUCKETS = 64
+OBJECTS = StructType([StructField("object_key", StringType()), StructField("content", BinaryType()),
+                      StructField("content_type", StringType()), StructField("url", StringType())])
 
 
-def store_objects(objects: DataFrame, target: str, key_buckets: int = KEY_BUCKETS) -> None:
-    """Merge the objects into the store by key.
+def object_table(spark: SparkSession, target: str) -> FileTable:
+    return FileTable(spark, target, {"objects": OBJECTS})
 
-    ``key_buckets`` must stay the same for the life of a store.
-    """
-    spark = objects.sparkSession
-    out = objects.withColumn("key_bucket", F.pmod(F.xxhash64("object_key"), F.lit(key_buckets)).cast("int"))
-    if path_exists(spark, target):
-        out = stage(out, "new-objects")
-        others = (spark.read.parquet(target).join(out.select("key_bucket").distinct(), "key_bucket", "left_semi")
-                  .join(out.select("object_key"), "object_key", "left_anti"))
-        # Written elsewhere first: the buckets read here are replaced below.
-        out = stage(out.unionByName(others), "merged-objects")
-    (out.repartition("key_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(target))
+
+def store_objects(objects: DataFrame, target: str) -> None:
+    """Add the objects to the store; they replace stored ones of equal key."""
+    table = object_table(objects.sparkSession, target)
+    objects = objects.select(*OBJECTS.fieldNames())
+    if not table.files():
+        table.replace([], objects)
+        return
+    objects = stage(objects, "new-objects")
+    keys = objects.select("object_key")
+    shared = table.files_with(keys)
+    table.replace(shared, objects.unionAll(table.read(shared).join(keys, "object_key", "left_anti").select(objects.columns)))
 
 
 def read_objects(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("object_key", "content", "content_type", "url")
+    return object_table(spark, target).read()
 
 
 def export_files(objects: DataFrame, folder: str) -> None:

@@ -7,7 +7,9 @@ must finish therefore reads a second, tiny stream from a control folder it
 owns, unions it with its data, and, once the data is read, writes one
 marker row there.  Its event time moves the watermark exactly to the end of
 the last open window and no further, so a later run of the same job still
-takes messages that come after that window.  Marker rows are not filtered
+takes messages that come after that window.  Only a caller who knows that the
+input has ended should close windows: messages for them that come later are
+dropped.  Marker rows are not filtered
 out before the watermark (a filter on another column would be pushed below
 it); aggregates leave them out of their counts by the flag.
 """

@@ -45,36 +45,56 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
     return with_trigger(w, trigger).start()
 
 
-def _run(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> dt.datetime | None:
-    """Run to the end of the input; the newest event time read, if any."""
+def _run(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Run to the end of the input."""
     with state_partitions(df.sparkSession):
         query = _sink(df, path, checkpoint, trigger)
         run_to_end([query])
-    return _newest_event_time(query)
+    return query
 
 
-def _newest_event_time(query: StreamingQuery) -> dt.datetime | None:
-    times = [p.eventTime["max"] for p in query.recentProgress if "max" in (p.eventTime or {})]
-    return dt.datetime.fromisoformat(max(times)) if times else None
+def _interval(spark: SparkSession, text: str) -> dt.timedelta:
+    return spark.sql(f"SELECT CAST(INTERVAL {text} AS INTERVAL DAY TO SECOND)").first()[0]
+
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _newest_event_time(query: StreamingQuery, wait: dt.timedelta) -> dt.datetime | None:
+    """The newest event time that the query has read in any run; None if it had nothing to do.
+
+    Progress is kept for some batches only, but the watermark follows the newest
+    time of all earlier ones, also over restarts.
+    """
+    seen = [p.eventTime for p in query.recentProgress if p.eventTime]
+    return max([dt.datetime.fromisoformat(t["max"]) for t in seen if "max" in t]
+               + [dt.datetime.fromisoformat(t["watermark"]) + wait for t in seen if "watermark" in t], default=None)
 
 
 def _window_end(length: dt.timedelta):
     """When the window that holds an event time ends."""
-    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return lambda at: at + length - (at - start) % length
+    return lambda at: at + length - (at - EPOCH) % length
 
 
-def _finish(run, end: InputEnd, delay: str, closes) -> None:
-    """Run to the end of the data, then twice more behind end-of-input markers.
+def _run_and_finish(run, end: InputEnd, delay: str, closes, finish: bool) -> None:
+    """Run to the end of the data; with ``finish``, close what waits for more.
 
-    ``closes`` gives the time at which everything up to the newest event time
-    is complete.  The first marker raises the watermark to that time; the
-    second makes sure a batch runs under it, so every window is emitted.
+    ``finish`` says that the input has ended.  Without it, windows that later
+    messages may still reach stay in the query's state for the next run.
+    ``closes`` gives the time at which everything up to the newest event time is
+    complete.  The first marker raises the watermark to that time; the second
+    makes sure a batch runs under it, so every window is emitted.
     """
-    newest = run()
-    if newest is None:
+    query = run()
+    if not finish:
+        return
+    wait = _interval(end.spark, delay)
+    newest = _newest_event_time(query, wait)
+    if newest is None:  # nothing new, but an earlier run may have been stopped before its markers
+        end.mark(EPOCH)
+        newest = _newest_event_time(run(), wait)
+    if newest is None or newest <= EPOCH + wait:
         return
-    wait = end.spark.sql(f"SELECT CAST(INTERVAL {delay} AS INTERVAL DAY TO SECOND)").first()[0]
     for _ in range(2):
         end.mark(closes(newest) + wait)
         run()
@@ -168,7 +188,7 @@ def dedup_within_watermark(spark: SparkSession, source: str, out_root: str,
 
 
 def weather_windows(spark: SparkSession, source: str, out_root: str,
-                    delay: str = DEFAULT_DELAY, finish: bool = True) -> DataFrame:
+                    delay: str = DEFAULT_DELAY, finish: bool = False) -> DataFrame:
     """Hourly weather windows per condition, each appended once when it closes."""
     rows = feed_stream(spark, source, WEATHER, "complete")
     end = InputEnd(spark, f"{out_root}/control", rows.schema)
@@ -183,7 +203,7 @@ def weather_windows(spark: SparkSession, source: str, out_root: str,
     def run():
         return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end, delay, _window_end(dt.timedelta(hours=1))) if finish else run()
+    _run_and_finish(run, end, delay, _window_end(dt.timedelta(hours=1)), finish)
     return spark.read.parquet(f"{out_root}/data")
 
 
@@ -214,7 +234,7 @@ def _latest_ping(rows: DataFrame) -> DataFrame:
 
 def device_sessions_stream(spark: SparkSession, source: str, out_root: str,
                            gap_s: int = 600, delay: str = DEFAULT_DELAY,
-                           finish: bool = True) -> DataFrame:
+                           finish: bool = False) -> DataFrame:
     """Driving sessions per device from the live vehicle stream.
 
     Repeated readings of one device and event time are dropped within the
@@ -240,7 +260,7 @@ def device_sessions_stream(spark: SparkSession, source: str, out_root: str,
     def run():
         return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end, delay, lambda at: at + dt.timedelta(seconds=gap_s, milliseconds=2)) if finish else run()
+    _run_and_finish(run, end, delay, lambda at: at + dt.timedelta(seconds=gap_s, milliseconds=2), finish)
     return spark.read.schema(SESSION_SCHEMA).parquet(f"{out_root}/data")
 
 
@@ -291,7 +311,7 @@ def incident_counts(spark: SparkSession, source: str, out_root: str,
 
 
 def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "5 minutes",
-                delay: str = DEFAULT_DELAY, finish: bool = True) -> DataFrame:
+                delay: str = DEFAULT_DELAY, finish: bool = False) -> DataFrame:
     """Messages and contract failures per topic in windows of broker time."""
     use_utc(spark)
     msgs = read_log_stream(spark, source, [f.topic for f in FEEDS])
@@ -308,7 +328,7 @@ def feed_health(spark: SparkSession, source: str, out_root: str, window: str = "
     def run():
         return _run(out, f"{out_root}/data", f"{out_root}/checkpoint")
 
-    _finish(run, end, delay, _window_end(end.spark.sql(f"SELECT CAST(INTERVAL {window} AS INTERVAL DAY TO SECOND)").first()[0])) if finish else run()
+    _run_and_finish(run, end, delay, _window_end(_interval(spark, window)), finish)
     return spark.read.parquet(f"{out_root}/data")
 
 
@@ -354,7 +374,7 @@ def _before_arrival(out_root: str):
 
 def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFrame,
                               out_root: str, delay: str = DEFAULT_DELAY,
-                              finish: bool = True,
+                              finish: bool = False,
                               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Each routed device's pings strictly before its first arrival, from the live feed.
 
@@ -387,9 +407,9 @@ def trip_until_arrival_stream(spark: SparkSession, source: str, routes: DataFram
             query = (closed.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
                      .foreachBatch(_before_arrival(out_root)).trigger(availableNow=True).start())
             run_to_end([query])
-        return _newest_event_time(query)
+        return query
 
-    _finish(run, end, delay, lambda at: at + dt.timedelta(milliseconds=3)) if finish else run()
+    _run_and_finish(run, end, delay, lambda at: at + dt.timedelta(milliseconds=3), finish)
     return read_batches(spark, f"{out_root}/data", TRIP_OUTPUT)
 
 

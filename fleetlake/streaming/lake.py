@@ -3,7 +3,9 @@
 Layout under a lake root (local path, HDFS or object store URI):
 
 * ``data/<feed>_data``         the feed's Parquet table (file sink);
-* ``checkpoints/<feed>_data``  the query's offsets and commit log.
+* ``checkpoints/<feed>_data``  the query's offsets and commit log;
+* ``tables/<feed>_data``       what maintenance made of the table, if any ran:
+  its manifest and the files that replace landed ones.
 
 The file sink commits each micro-batch's files to ``_spark_metadata`` after
 writing them, and the checkpoint records which offsets each batch read, so
@@ -19,11 +21,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetlake.feeds import FEEDS, Feed
 from fleetlake.operators.ingest import parse_records
 from fleetlake.session import use_utc
 from fleetlake.sources.broker import read_log_stream
+from fleetlake.sources.file_table import FileTable
 from fleetlake.streaming.runner import run_to_end, stop_all, with_trigger
 
 
@@ -37,6 +41,13 @@ class LakeLayout:
     def checkpoint(self, feed: Feed | str) -> str:
         return f"{self.root}/checkpoints/{_table(feed)}"
 
+    def table(self, spark: SparkSession, feed: Feed) -> FileTable:
+        """The feed's table as files that maintenance can replace while the landing goes on."""
+        complete = StructType(feed.schema("complete").fields + [
+            StructField(c, DoubleType()) for c in feed.columns("complete") if c in ("latitude", "longitude")])
+        return FileTable(spark, f"{self.root}/tables/{feed.table}",
+                         {"declared": feed.schema("declared"), "complete": complete}, self.data(feed))
+
 
 def _table(feed: Feed | str) -> str:
     return feed.table if isinstance(feed, Feed) else feed
@@ -81,11 +92,12 @@ def start_landing(spark: SparkSession, source: str, layout: LakeLayout, feed: Fe
                   trigger: str | None = None, partition_by: tuple[str, ...] = (),
                   records: DataFrame | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start landing one feed's records into its lake table."""
+    """Start landing one feed's records into its lake table, under the columns it has by now."""
     sink, ckpt = layout.data(feed), layout.checkpoint(feed)
     check_pairing(spark, sink, ckpt)
     if records is None:
-        records = feed_stream(spark, source, feed, max_files_per_trigger=max_files_per_trigger)
+        records = feed_stream(spark, source, feed, layout.table(spark, feed).profile,
+                              max_files_per_trigger=max_files_per_trigger)
     records = records.withWatermark("timestamp", feed.watermark_delay)
     w = (records.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", ckpt).option("path", sink)
@@ -111,6 +123,8 @@ def land_feeds(spark: SparkSession, source: str, layout: LakeLayout,
 
 def read_landed(spark: SparkSession, layout: LakeLayout, feed: Feed) -> DataFrame:
     """A landed table as committed by the sink (files of failed batches are ignored)."""
+    if path_exists(spark, f"{layout.root}/tables/{feed.table}/manifest"):
+        return layout.table(spark, feed).read()
     return spark.read.schema(feed.schema("declared")).parquet(layout.data(feed))
 
 

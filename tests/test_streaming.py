@@ -136,7 +136,7 @@ def test_stream_sessions_keep_exact_gap_together(spark):
     # Pings 10 minutes apart stay together; 11 minutes apart split; a repeat counts once.
     _write_batch(spark, log, [_vehicle(1, 0), _vehicle(2, 10), _vehicle(3, 10), _vehicle(4, 21)], 0)
     got = sorted((r.session_start.minute, r.session_end.minute, r.pings)
-                 for r in jobs.device_sessions_stream(spark, log, f"{run}/out").collect())
+                 for r in jobs.device_sessions_stream(spark, log, f"{run}/out", finish=True).collect())
     assert got == [(0, 10, 2), (21, 21, 1)]
 
 
@@ -232,7 +232,7 @@ def test_trip_ping_takes_the_smallest_id_and_later_messages(spark):
                                  f'"2026-03-02T10:{minute:02d}:00","speed":20,"location":[{at},{at}]}}')
 
     def minutes():
-        out = jobs.trip_until_arrival_stream(spark, log, routes, f"{run}/out")
+        out = jobs.trip_until_arrival_stream(spark, log, routes, f"{run}/out", finish=True)
         return sorted(r.timestamp.minute for r in out.collect())
 
     _write_batch(spark, log, [ping("b", 1, 2), ping("a", 1, 0.5), ping("c", 2, 0.6)], 0)
@@ -349,7 +349,7 @@ def test_closed_streams_take_later_messages(spark, tmp_path):
 
     for n, hours in enumerate([(1, 2), (3, 4)], 1):
         send(hours, 10 * n)
-        windows = jobs.weather_windows(spark, log, str(tmp_path / "weather"))
-        health = jobs.feed_health(spark, log, str(tmp_path / "health"))
+        windows = jobs.weather_windows(spark, log, str(tmp_path / "weather"), finish=True)
+        health = jobs.feed_health(spark, log, str(tmp_path / "health"), finish=True)
         assert [r.readings for r in windows.collect()] == [1] * (2 * n)
         assert [r.messages for r in health.collect()] == [1] * (2 * n)
