@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
-from fleetlake.operators import broker, eta, incidents, joins, quality, tracking
+from fleetlake.operators import broker, eta, incidents, joins, quality, together, tracking
 from fleetlake.operators.ingest import ingest_common
-from fleetlake.plans.common import all_declared, analytic, messages, parsed, vehicle_pings
+from fleetlake.plans.common import all_declared, analytic, located_pings, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
 from fleetlake.sources.staging import stage
 
@@ -59,6 +59,11 @@ def predict_arrival_time(spark: SparkSession, root: str) -> DataFrame:
                                 stage(vehicle_pings(spark, root, POSITION), "pings"))
 
 
+def vehicles_travelling_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of vehicles that stayed within 500 m for ten minutes or more."""
+    return together.vehicles_travelling_together(stage(located_pings(spark, root), "located-pings"))
+
+
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per device and UTC day: pings and mean speed, weather rows and mean temperature,
     distinct incidents."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, Feed, feed_by_name
+from fleetlake.functions.text import strip_space
 from fleetlake.operators.ingest import ingest
 from fleetlake.operators.pings import PING_VALUES, pings
 from fleetlake.session import use_utc
@@ -43,3 +45,10 @@ def vehicle_pings(spark: SparkSession, root: str,
     """Pings with the given value columns (the id always takes part in the choice)."""
     cols = ("id", "device_id", "timestamp", *[v for v in values if v != "id"])
     return pings(analytic(spark, root, "vehicle", cols), values)
+
+
+def located_pings(spark: SparkSession, root: str) -> DataFrame:
+    """Pings with a position, whose device ids are told apart by letters alone, not by case or space."""
+    cols = ("id", "device_id", "timestamp", "latitude", "longitude")
+    rows = analytic(spark, root, "vehicle", cols).withColumn("device_id", F.upper(strip_space(F.col("device_id"))))
+    return pings(rows, cols[3:]).select(*cols[1:]).where("latitude IS NOT NULL AND longitude IS NOT NULL")

@@ -18,7 +18,7 @@ from fleetlake.plans.common import log_source
 from fleetlake.plans.snapshots import store_camera_snapshots
 from fleetlake.session import new_run_dir, use_utc
 from fleetlake.sources import catalog, tables
-from fleetlake.streaming import jobs
+from fleetlake.streaming import alerts, jobs
 from fleetlake.streaming.backfill import restore_lost_fields
 from fleetlake.streaming.compaction import compact_feed, compaction_report
 from fleetlake.streaming.erasure import erase_device
@@ -121,6 +121,11 @@ def stream_device_sessions(spark: SparkSession, root: str, gap_s: int = 600) ->
                                        gap_s, finish=True)
 
 
+def stream_incident_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings for vehicles that came near another vehicle's active incident within two hours."""
+    return alerts.incident_alerts(spark, log_source(root), new_run_dir(spark, "alerts"))
+
+
 def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running incident counts per type and status, a new table version per micro-batch."""
     return jobs.incident_counts(spark, log_source(root), new_run_dir(spark, "incidents"))
