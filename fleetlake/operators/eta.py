@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import seconds_between
-from fleetlake.operators.tracking import arrival_summary
+from fleetlake.operators.sequence import spread_join, time_bucket
+from fleetlake.operators.tracking import DEFAULT_BUCKET_SECONDS, arrival_summary
 from fleetlake.sources.staging import stage
 
 FOLDS = 8
 DEFAULT_STEPS = 100
+#: Seconds a step is planned to take, for want of a finished trip that shows it.
+PLANNED_PACE = 45.0
 
 
 def steps_ahead() -> F.Column:
@@ -40,9 +43,9 @@ def predict_arrivals(routes: DataFrame, pings: DataFrame) -> DataFrame:
     arrivals = arrival_summary(routes, pings).select("device_id", "first_arrival_time")
     trips = stage(routes.join(arrivals, "device_id").select(
         "device_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon", "steps", "first_arrival_time"), "trips")
-    # Written before it is grouped, so that the join can split a vehicle with very many pings.
+    bucket = time_bucket("timestamp", DEFAULT_BUCKET_SECONDS)
     under_way = stage(
-        pings.where("latitude IS NOT NULL AND longitude IS NOT NULL").join(trips, "device_id")
+        spread_join(pings.where("latitude IS NOT NULL AND longitude IS NOT NULL"), trips, "device_id", bucket)
         .where("first_arrival_time IS NULL OR timestamp < first_arrival_time")
         .select("device_id", "timestamp", "first_arrival_time", steps_ahead().alias("ahead")), "under-way")
 
@@ -57,8 +60,11 @@ def predict_arrivals(routes: DataFrame, pings: DataFrame) -> DataFrame:
     # With few finished trips all others may share the vehicle's fold; then their mean serves.
     others = ((F.lit(learnt["all"]) - F.coalesce("own", F.lit(0.0)))
               / F.nullif(F.lit(learnt.n) - F.col("own").isNotNull().cast("int"), F.lit(0)))
-    pace = (trips.select("device_id").join(paces.withColumnRenamed("pace", "own"), "device_id", "left")
-            .select("device_id", F.coalesce(F.get(medians, fold), others).alias("pace")))
+    # Vehicles that had arrived at their first reading leave no pace, but count as arrived.
+    arrived = trips.agg(F.count("first_arrival_time")).first()[0]
+    planned = F.when(F.lit(arrived) - F.col("first_arrival_time").isNotNull().cast("int") > 0, PLANNED_PACE)
+    pace = (trips.select("device_id", "first_arrival_time").join(paces.withColumnRenamed("pace", "own"), "device_id", "left")
+            .select("device_id", F.coalesce(F.get(medians, fold), others, planned).alias("pace")))
     wait = F.make_dt_interval(secs=F.round(F.col("ahead") * F.col("pace"), 6).cast("decimal(18,6)"))
-    return under_way.join(pace, "device_id").select(
+    return spread_join(under_way, pace, "device_id", bucket).select(
         "device_id", "timestamp", (F.col("timestamp") + wait).alias("predicted_arrival"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.sequence import number_bucket, running_sums
+from fleetlake.operators.sequence import number_bucket, running_sums, spread_join
 from fleetlake.operators.tracking import arrived
 from fleetlake.sources.staging import stage
 
@@ -56,7 +56,7 @@ def planned_ticks(routes: DataFrame, ticks: DataFrame, extra: tuple[str, ...] =
         "_jlat": F.col("jitter_lat"),
         "_jlon": F.col("jitter_lon"),
     }, summary_fanout=SEQ_FANOUT)
-    t = t.join(_with_steps(routes), "device_id")
+    t = spread_join(t, _with_steps(routes), "device_id", number_bucket("seq", SEQ_BUCKET))
     t = t.withColumn("event_time", F.timestamp_add("SECOND", F.col("_gap_total"),
                                                    F.col("departed_at")))
     t = t.withColumn("latitude", F.col("origin_lat") + F.col("_n") * F.col("step_lat")
@@ -90,7 +90,7 @@ def cut_at_arrival(t: DataFrame) -> DataFrame:
     """Keep each device's ticks strictly before its first arrived seq."""
     first = (t.where(F.col("arrived")).groupBy("device_id")
              .agg(F.min("seq").alias("_arrival_seq")))
-    t = t.join(first, "device_id", "left")
+    t = spread_join(t, first, "device_id", number_bucket("seq", SEQ_BUCKET), "left")
     return t.where(F.col("_arrival_seq").isNull() | (F.col("seq") < F.col("_arrival_seq"))) \
         .drop("_arrival_seq")
 

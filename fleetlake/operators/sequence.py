@@ -41,6 +41,22 @@ def number_bucket(n: str | Column, width: int) -> Column:
     return F.floor(c / F.lit(width)).cast("long")
 
 
+# Copies of each key's row that the key's own rows are spread over when they meet.
+SALTS = 16
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, bucket: Column, how: str = "inner",
+                salts: int = SALTS) -> DataFrame:
+    """Join rows to the one row of their key in ``per_key``.
+
+    That row is repeated once per salt and a key's rows are dealt to the salts
+    by bucket, so a key that holds a large share of all rows is in many tasks
+    even when ``per_key`` is too large to broadcast.
+    """
+    salted = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return rows.withColumn("_salt", F.pmod(bucket, F.lit(salts))).join(salted, [key, "_salt"], how).drop("_salt")
+
+
 def previous_values(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
                     cols: Sequence[str], prefix: str = "prev_",
                     summary_fanout: int | None = None) -> DataFrame:
@@ -140,3 +156,16 @@ def _sums_before_bucket(totals: DataFrame, keys: list[str], names: list[str],
     return s.select(*keys, BUCKET, *[
         (F.coalesce(F.col(f"_ub_{n}"), F.lit(0)) + F.coalesce(F.col(f"_win_{n}"), F.lit(0)))
         .alias(f"_b_{n}") for n in names])
+
+
+def largest_before(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, col: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``col`` among the key's rows strictly before the row by ``order``."""
+    keys = list(keys)
+    d = df.withColumn(BUCKET, bucket)
+    before = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_within", F.max(col).over(before))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = d.groupBy(*keys, BUCKET).agg(F.max(col).alias("_most")).select(
+        *keys, BUCKET, F.max("_most").over(earlier).alias("_carried"))
+    return d.join(per_bucket, [*keys, BUCKET], "left").withColumn(name, F.greatest("_within", "_carried")) \
+        .drop(BUCKET, "_within", "_carried")

@@ -21,8 +21,10 @@ from fleetlake.sources import catalog, tables
 from fleetlake.streaming import alerts, jobs
 from fleetlake.streaming.backfill import restore_lost_fields
 from fleetlake.streaming.compaction import compact_feed, compaction_report
+from fleetlake.streaming.corrections import corrected_windows
 from fleetlake.streaming.erasure import erase_device
 from fleetlake.streaming.lake import LakeLayout, land_feeds, landed_counts, read_landed
+from fleetlake.streaming.silence import silence_alarms
 
 DEFAULT_DATABASE = "vehicle_lake"
 
@@ -126,6 +128,16 @@ def stream_incident_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.incident_alerts(spark, log_source(root), new_run_dir(spark, "alerts"))
 
 
+def correct_closed_windows(spark: SparkSession, root: str, delay_s: float = 120.0) -> DataFrame:
+    """Hourly weather figures as first published and as corrected by late readings."""
+    return corrected_windows(spark, log_source(root), new_run_dir(spark, "corrections"), delay_s, finish=True)
+
+
+def silent_device_alarms(spark: SparkSession, root: str, limit_s: float = 600.0) -> DataFrame:
+    """An alarm for every silence of more than ten minutes of a vehicle on its way."""
+    return silence_alarms(spark, log_source(root), tables.routes(spark, root), new_run_dir(spark, "silence"), limit_s)
+
+
 def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running incident counts per type and status, a new table version per micro-batch."""
     return jobs.incident_counts(spark, log_source(root), new_run_dir(spark, "incidents"))

@@ -56,6 +56,15 @@ def latest_version_path(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{versions[-1]}" if versions else None
 
 
+def read_before(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest complete version from before a batch; a retried batch does not see its own."""
+    versions = [n for n, done in list_dirs(spark, table)
+                if n.startswith("version=") and done and int(n.split("=")[1]) < batch_id]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/{versions[-1]}")
+
+
 def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     path = latest_version_path(spark, table)
     if path is None:

@@ -48,3 +48,11 @@ def test_a_trip_is_not_learnt_from_itself(spark):
         spark.createDataFrame(routes, ROUTE), spark.createDataFrame(p, PING)).where("device_id = 'D0'").collect()}
         for p in (pings, slow)]
     assert wait[0] == wait[1] and len(wait[0]) == 19
+
+
+def test_arrival_at_the_first_reading_counts(spark):
+    """D0 is there at once, so it shows no pace; D1 still gets a prediction."""
+    routes, pings = made_up(2)
+    there = [p for p in pings if p[0] == "D0" and int(p[2]) >= 20] + [p for p in pings if p[0] == "D1" and int(p[2]) < 20]
+    got = predict_arrivals(spark.createDataFrame(routes, ROUTE), spark.createDataFrame(there, PING)).collect()
+    assert len(got) == 19 and all(r.predicted_arrival > r.timestamp for r in got)
