@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
-from fleetlake.operators import broker, eta, incidents, joins, quality, together, tracking
+from fleetlake.operators import air, broker, drift, eta, incidents, joins, quality, together, tracking
 from fleetlake.operators.ingest import ingest_common
+from fleetlake.operators.pings import pings
 from fleetlake.plans.common import all_declared, analytic, located_pings, messages, parsed, vehicle_pings
 from fleetlake.sources import tables
 from fleetlake.sources.staging import stage
@@ -64,6 +65,25 @@ def vehicles_travelling_together(spark: SparkSession, root: str) -> DataFrame:
     return together.vehicles_travelling_together(stage(located_pings(spark, root), "located-pings"))
 
 
+def _readings(spark: SparkSession, root: str, value: str, where: str = "true", columns: tuple[str, ...] = ()) -> DataFrame:
+    """Weather readings that have a value, one row per device and time, with the value as ``value``."""
+    rows = analytic(spark, root, "weather", ("id", *DEVICE_TIME, value, *columns)).where(where)
+    rows = rows.withColumn("value", F.col(value).cast("double")).where("value IS NOT NULL")
+    return pings(rows, ("value", *columns)).drop("id")
+
+
+def sensor_drift_points(spark: SparkSession, root: str) -> DataFrame:
+    """When a vehicle's temperature sensor began to drift away from the fleet's."""
+    return drift.drift_points(stage(_readings(spark, root, "temperature_celsius"), "temperatures")).select(
+        "device_id", "direction", "started_at", "noticed_at", "peak")
+
+
+def air_quality_map(spark: SparkSession, root: str) -> DataFrame:
+    """Air quality per tenth-degree cell and hour, also where no vehicle passed in that hour."""
+    known = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+    return air.air_quality_map(_readings(spark, root, "air_quality_index", known, POSITION))
+
+
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per device and UTC day: pings and mean speed, weather rows and mean temperature,
     distinct incidents."""

@@ -24,6 +24,7 @@ from fleetlake.streaming.compaction import compact_feed, compaction_report
 from fleetlake.streaming.corrections import corrected_windows
 from fleetlake.streaming.erasure import erase_device
 from fleetlake.streaming.lake import LakeLayout, land_feeds, landed_counts, read_landed
+from fleetlake.streaming.search import find_device
 from fleetlake.streaming.silence import silence_alarms
 
 DEFAULT_DATABASE = "vehicle_lake"
@@ -180,6 +181,12 @@ def lake_file_report(spark: SparkSession, lake_root: str, target_bytes: int = 12
     return compaction_report(spark, LakeLayout(lake_root), target_bytes)
 
 
+def find_device_rows(spark: SparkSession, lake_root: str, device: str = "QZ-0000000", out_root: str | None = None) -> DataFrame:
+    """All rows of one device in an existing lake, written per table and listed."""
+    use_utc(spark)
+    return find_device(spark, LakeLayout(lake_root), device, out_root or new_run_dir(spark, "found"))
+
+
 def erase_device_data(spark: SparkSession, root: str, device: str = "QZ-9990001", lake_root: str | None = None,
                       images: str | None = None) -> DataFrame:
     """Delete all that one device has sent; rows and images removed per table.

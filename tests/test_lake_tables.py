@@ -13,6 +13,7 @@ from fleetlake.sources.objects import read_objects
 from fleetlake.streaming.compaction import compaction_report, files_to_merge
 from fleetlake.streaming.erasure import same_device
 from fleetlake.streaming.lake import LakeLayout, land_feeds, read_landed
+from fleetlake.streaming.search import files_of_device
 
 
 def same_rows(a, b):
@@ -147,3 +148,24 @@ def test_lost_fields_come_back_once_per_row(spark, odd):
         land_feeds(spark, log, layout)
     late = read_landed(spark, layout, EMERGENCY).where("id = 'later'").collect()
     assert [(r.severity, r.status) for r in late] == [("High", "Active")]
+
+
+def test_a_search_reads_only_files_that_may_hold_the_device(spark):
+    run = new_run_dir(spark, "search")
+    log, layout = f"{run}/log", LakeLayout(f"{run}/lake")
+    for k, device in enumerate(["D1", "D2", " d1", "D3", None]):
+        message(spark, log, VEHICLE.topic, k, id=str(k), device_id=device)
+        land_feeds(spark, log, layout)
+    held = files_of_device(spark, layout, VEHICLE, "d1 ")
+    assert len(held) == 2 and len(layout.table(spark, VEHICLE).files()) >= 5
+
+    def search():
+        return sorted((r.table_name, r.id, r.device_id) for r in streams.find_device_rows(spark, layout.root, "D1").collect())
+
+    assert search() == [("vehicle_data", "0", "D1"), ("vehicle_data", "2", " d1")]
+    message(spark, log, TRAFFIC.topic, 9, id="9", device_id="D1")
+    land_feeds(spark, log, layout)
+    assert search() == [("traffic_data", "9", "D1"), ("vehicle_data", "0", "D1"), ("vehicle_data", "2", " d1")]
+    streams.lake_file_report(spark, layout.root)
+    assert len(search()) == 3
+    assert streams.find_device_rows(spark, f"{run}/nothing", "D1").isEmpty()
