@@ -37,7 +37,10 @@ def air_quality_map(readings: DataFrame, nearest: int = 8, rings_km: tuple[float
     done = []
     for ring in rings_km:
         lat, lon = ((F.col(c) + 0.5) / CELLS_PER_DEGREE for c in ("cell_lat", "cell_lon"))
-        looks = open_places.withColumn("cell", F.explode(ground_cells_near(lat, lon, ring, ring)))
+        # Where a place looks is the same in every hour.
+        around = stage(open_places.select("cell_lat", "cell_lon").distinct().select(
+            "*", F.explode(ground_cells_near(lat, lon, ring, ring)).alias("cell")), "air-looks")
+        looks = open_places.join(around, ["cell_lat", "cell_lon"])
         here = readings.select("hour_start", ground_cell(F.col("latitude"), F.col("longitude"), ring, ring).alias("cell"),
                                "latitude", "longitude", "value")
         km = haversine_km(lat, lon, F.col("latitude"), F.col("longitude"))
