@@ -25,6 +25,13 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def numbered_columns(docs: DataFrame, *wanted: str) -> tuple[DataFrame, list[str]]:
+    """The table with its columns named by number, so that helper columns cannot clash with any of
+    them, and the new names of ``wanted``.  ``toDF`` with the old names undoes it."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), [names[docs.columns.index(c)] for c in wanted]
+
+
 def whole_text(col: str | Column) -> Column:
     """The text, with NULL as the empty text."""
     col = F.col(col) if isinstance(col, str) else col

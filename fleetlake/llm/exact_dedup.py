@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.documents import one_spaced, whole_text
+from fleetlake.llm.documents import numbered_columns, one_spaced, whole_text
 from fleetlake.sources.staging import stage
 
 #: The directory doubles at most this often, so it never exceeds 4096 entries.
@@ -72,10 +72,12 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The documents without exact copies: one row of each text, with all its columns.
 
     The row with the smallest id stays; of rows that repeat its id and text,
-    any one.
+    any one.  An empty table gives no rows.
     """
+    names = docs.columns
+    docs, (id_col, text_col) = numbered_columns(docs, id_col, text_col)
     keep = exact_groups(docs, id_col, text_col, **options).where("kept") \
         .select(F.col("keep_id").alias("_keep_id"), F.col("text_sha256").alias("_kept_sha256")).distinct()
     marked = docs.withColumn("_text_sha256", F.sha2(one_spaced(whole_text(text_col)), 256))
     return (marked.join(keep, marked[id_col].eqNullSafe(keep["_keep_id"]) & (marked["_text_sha256"] == keep["_kept_sha256"]), "left_semi")
-            .dropDuplicates([id_col, "_text_sha256"]).select(*docs.columns))
+            .dropDuplicates([id_col, "_text_sha256"]).select(*docs.columns).toDF(*names))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.documents import WORD, count_words, whole_text
+from fleetlake.llm.documents import count_words, numbered_columns, whole_text
 from fleetlake.sources.staging import stage
 
 #: Documents of one source are summed in this many lots, so no task holds a whole source.
@@ -108,15 +108,17 @@ def mix_documents(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, id_
                   text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents in training order, with all their columns and repeated as planned.
 
-    The one document at the end of each source's share is cut to the words
-    still due.  Rows that repeat both id and text are used as one document.
+    Texts are used whole: the document at the end of a source's share stays if
+    at least half of it is still due, and goes otherwise, whichever is nearer to
+    the target.  Rows that repeat both id and text are used as one document.  An
+    empty table gives no rows.
     """
+    names = docs.columns
+    docs, (id_col, text_col, source_col) = numbered_columns(docs, id_col, text_col, source_col)
     plan = (mixing_plan(docs, weights, max_repeats, id_col, text_col, source_col).where("taken > 0")
             .groupBy("text_key", "doc_id").agg(F.first("size").alias("_size"), F.first("uses").alias("_uses"))
             .withColumnsRenamed({"text_key": "_plan_key", "doc_id": "_plan_id"}))
     once = docs.withColumn("_key", F.xxhash64(whole_text(text_col))).dropDuplicates([id_col, "_key"])
     used = (once.join(plan, once[id_col].eqNullSafe(plan["_plan_id"]) & (once["_key"] == plan["_plan_key"]))
             .select(*docs.columns, "_size", F.inline("_uses").alias("_position", "_words")))
-    cut = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col(text_col))
-    return used.withColumn(text_col, text).orderBy("_position", id_col).select(*docs.columns)
+    return used.where(2 * F.col("_words") >= F.col("_size")).orderBy("_position", id_col).select(*docs.columns).toDF(*names)

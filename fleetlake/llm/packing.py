@@ -13,9 +13,11 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlake.llm.documents import count_words, map_texts, whole_text
 
@@ -81,23 +83,25 @@ def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, overhead
     packed in one task, so memory is bounded at every size of input.
     """
     lengths = tuple(sorted(lengths))
-    total = docs.agg(F.sum(count_words(whole_text(text_col)))).first()[0] or 0
+    text = whole_text(text_col)
+    # Texts without spaces and empty ones take up memory too.
+    total = docs.agg(F.sum(F.greatest(F.lit(1), count_words(text), F.floor(F.octet_length(text) / 8)))).first()[0] or 0
     blocks = total // block_words + 1
     cut = map_texts(docs, {"doc_id": id_col}, text_col, lambda: lambda text: pieces(text, lengths[-1]),
                     "piece int, n_words int, text string")
-    kind = cut.schema["doc_id"].dataType.simpleString()
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_words", "doc_id", "piece", "text"], ascending=[False, True, True, True])
-        ids, numbers, texts, sizes = (rows[c].tolist() for c in ("doc_id", "piece", "text", "n_words"))
-        ids = [None if pd.isna(x) else x for x in ids]
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("n_words", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("text", "ascending")])
+        ids, numbers, texts, sizes = (rows[c].to_pylist() for c in ("doc_id", "piece", "text", "n_words"))
         out = []
         for k, members in enumerate(best_fit(sizes, lengths, overhead)):
             n = sum(sizes[i] for i in members)
-            out.append((key[0] << 32 | k, next(x for x in lengths if x >= n), n, [ids[i] for i in members],
+            out.append((key[0].as_py() << 32 | k, next(x for x in lengths if x >= n), n, [ids[i] for i in members],
                         [numbers[i] for i in members], [texts[i] for i in members]))
-        return pd.DataFrame(out, columns=["sequence_id", "capacity", "n_words", "doc_ids", "pieces", "texts"])
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), arrow)], schema=arrow)
 
+    out_schema = T.StructType.fromDDL("sequence_id long, capacity int, n_words int").add("doc_ids", T.ArrayType(cut.schema["doc_id"].dataType)) \
+        .add("pieces", T.ArrayType(T.IntegerType())).add("texts", T.ArrayType(T.StringType()))
+    arrow = to_arrow_schema(out_schema)
     block = F.pmod(F.xxhash64("doc_id", "piece", "text"), F.lit(blocks)).cast("long")
-    return cut.withColumn("block", block).groupBy("block").applyInPandas(
-        pack, f"sequence_id long, capacity int, n_words int, doc_ids array<{kind}>, pieces array<int>, texts array<string>")
+    return cut.withColumn("block", block).groupBy("block").applyInArrow(pack, out_schema)

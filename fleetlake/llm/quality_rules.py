@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.documents import lower_ascii, map_texts, one_spaced, whole_text
+from fleetlake.llm.documents import lower_ascii, map_texts, numbered_columns, one_spaced, whole_text
 from fleetlake.sources.staging import stage
 
 SYMBOLS = b"#*$%&|<>"
@@ -113,8 +113,11 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     **options) -> DataFrame:
     """The documents that the quality rules keep, without boilerplate lines, with all their columns.
 
-    Texts without such lines stay as they are, to the byte.
+    Texts without such lines stay as they are, to the byte.  A NULL text has no
+    words and goes; a NULL host is a host of its own.  An empty table gives no rows.
     """
+    names = docs.columns
+    docs, (id_col, text_col, host_col) = numbered_columns(docs, id_col, text_col, host_col)
     judged = quality_rules(docs, id_col, text_col, host_col, **options)
     # Most documents need no change, so only the others take part in the join.
     changed = (judged.where(~F.col("kept") | (F.size("shared_lines") > 0)).dropDuplicates(["doc_id", "host_key", "text_key"])
@@ -124,4 +127,4 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             & (F.xxhash64(whole_text(docs[text_col])) == changed["_key"]))
     text = F.when(F.size("_lines") > 0, without_lines(docs[text_col], F.col("_lines"))).otherwise(docs[text_col])
     return (docs.join(changed, same, "left").where(F.coalesce("_kept", F.lit(True)))
-            .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns]))
+            .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns]).toDF(*names))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
-from fleetlake.llm.documents import map_texts, whole_text
+from fleetlake.llm.documents import map_texts, numbered_columns, whole_text
 from fleetlake.sources.staging import stage
 
 SEED = 42
@@ -218,8 +218,10 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One document of each near-duplicate group, the one with the smallest id, with all its columns.
 
     Rows without an id cannot be named and stay, one of each text.  Different
-    texts under one id are told apart by their hashes.
+    texts under one id are told apart by their hashes.  An empty table gives no rows.
     """
+    names = docs.columns
+    docs, (id_col, text_col) = numbered_columns(docs, id_col, text_col)
     keyed = docs.withColumn("_key", F.xxhash64(whole_text(text_col)))
     marked = stage(map_texts(keyed, {"doc_id": id_col, "text_key": "_key"}, text_col,
                              lambda: lambda text: [(fingerprint(text, words_per_shingle),)], "bits long"), "fingerprints")
@@ -229,4 +231,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .union(marked.where("doc_id is null").select("doc_id", "text_key"))
             .withColumnsRenamed({"doc_id": "_keep_id", "text_key": "_keep_key"}))
     return (keyed.join(keep, keyed[id_col].eqNullSafe(keep["_keep_id"]) & (keyed["_key"] == keep["_keep_key"]), "left_semi")
-            .dropDuplicates([id_col, "_key"]).select(*docs.columns))
+            .dropDuplicates([id_col, "_key"]).select(*docs.columns).toDF(*names))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetlake.llm import exact_dedup, mixing, packing, quality_rules
+from fleetlake.llm import exact_dedup, mixing, packing, quality_rules, simhash
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -141,7 +141,13 @@ def test_mixing_gives_each_source_its_target(spark):
     assert sorted(plan, key=str) == sorted(mixing.mixing_plan(docs.repartition(7), weights).collect(), key=str)
     mixed = mixing.mix_documents(docs, weights)
     assert mixed.columns == docs.columns
-    assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == sum(r.taken for r in plan)
+    texts = {i: t for i, t, *_ in rows}
+    used = Counter(r.doc_id for r in mixed.collect() if r.text == texts[r.doc_id])
+    assert used.total() == mixed.count()  # every text is whole
+    assert used == Counter({r.doc_id: n for r in plan if (n := sum(2 * u.words >= r.size for u in r.uses))})
+    for s, target in targets.items():
+        words = sum(size[i] * n for i, n in used.items() if source[i] == s)
+        assert abs(words - target) <= 1 + max(size[i] for i in size if source[i] == s) / 2
 
 
 def test_curriculum_moves_sources_in_time(spark):
@@ -176,3 +182,27 @@ def test_empty_tables_give_no_rows(spark):
     for df in (exact_dedup.exact_groups(none), exact_dedup.drop_copies(none), quality_rules.quality_rules(none),
                mixing.mixing_plan(none, weights), packing.pack_documents(none)):
         assert df.count() == 0
+
+
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    rows = [(2**60 + 1, "a b c", "s", "x"), (None, "d e", "s", "x"), (None, None, None, None), (5, "f", "s", "x"), (5, "f", "s", "x")]
+    packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((i or 0 for r in packed for i in r.doc_ids)) == [0, 0, 5, 5, 2**60 + 1]
+
+
+def test_texts_without_spaces_are_dealt_to_many_blocks(spark):
+    rows = [(i, "語" * 3000, "s", "x") for i in range(200)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), block_words=20_000).collect()
+    assert len({r.sequence_id >> 32 for r in packed}) > 5
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    extra = ["_key", "_id", "_lines", "_size", "_text_sha256", "_keep_id", "_kept", "_uses", "_words", "c0", "row"]
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"{text} {i} " + " ".join(f"x{i}{j}" for j in range(60)), "s", *[f"{c}{i}" for c in extra]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *extra])
+    weights = mixing.cycling_weights(docs, [(1.0, 1.0)])
+    for left in (quality_rules.clean_documents(docs), exact_dedup.drop_copies(docs), simhash.drop_near_copies(docs),
+                 mixing.mix_documents(docs, weights)):
+        assert left.columns == docs.columns
+        assert sorted(map(tuple, left.collect())) == rows
