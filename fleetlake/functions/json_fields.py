@@ -69,7 +69,7 @@ def parse_payload(value: Column | str, schema: StructType | str,
         if "timestamp" not in schema.fieldNames():
             return record
         # A message may hold such a time in a nested object too; only then is the record's own looked up.
-        own = F.from_json(only_value(text), "array<struct<timestamp: string>>", parse_options(source_zone))[0]["timestamp"]
+        own = F.get_json_object(text, "$.timestamp")
         good = ~text.rlike(BAD_TIME) | ~own.rlike(rf"\A{BAD_SEPARATOR}")
         return record.withField("timestamp", F.when(good, record["timestamp"]))
 
