@@ -3,23 +3,28 @@
 Every text has a 64-bit key.  A directory over the first bits of the key says
 which bucket holds it: it starts with one bucket, and while a bucket has too
 many texts that bucket splits in two, doubling the directory when needed.
-Each bucket covers one range of keys and has one owner task, which writes the
-entries of its range to the index in the shared folder.  Texts whose keys
-collide form a chain of entries; they are told apart by their bytes.
+Each bucket covers one range of keys and has one owner task, which gets the
+texts of its range in key order, chains those whose keys are equal, compares
+their bytes and writes one entry per text to the index in the shared folder.
+
+Every task first chains the texts it reads itself, so a text that stands in a
+third of all rows reaches its owner as one entry per task, not per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlake.llm.documents import numbered_columns, one_spaced, whole_text
 from fleetlake.sources.staging import stage
 
-#: The directory doubles at most this often, so it never exceeds 4096 entries.
-DEPTH = 12
+#: The directory doubles at most this often, so it never exceeds 65,536 entries.
+DEPTH = 16
 
 
 def directory(texts_per_cell: dict[int, int], bucket_size: int, depth: int = DEPTH) -> list[int]:
@@ -40,8 +45,38 @@ def directory(texts_per_cell: dict[int, int], bucket_size: int, depth: int = DEP
     return [n for n, (_, width) in enumerate(buckets) for _ in range(width)]
 
 
+def chain_texts(entries: DataFrame) -> DataFrame:
+    """Merge the entries of equal texts within each partition.
+
+    Entries have ``key``, ``text`` (binary), ``keep_id`` and ``group_size``.
+    They are read in key order, so only the different texts of one key are
+    in memory.
+    """
+    schema = to_arrow_schema(entries.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, chain = None, {}
+        for batch in batches:
+            done = []
+            for key, text, keep, size in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != current:
+                    done += [(current, t, *entry) for t, entry in chain.items()]
+                    current, chain = key, {}
+                least, total = chain.get(text, (None, 0))
+                chain[text] = (min((i for i in (least, keep) if i is not None), default=None), total + size)
+            if done:
+                yield table(done)
+        if chain:
+            yield table([(current, t, *entry) for t, entry in chain.items()])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    return entries.sortWithinPartitions("key").mapInArrow(run, entries.schema)
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 bucket_size: int = 100_000, key: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+                 bucket_size: int = 10_000, key: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """One row per document with the group of equal texts it belongs to.
 
     Texts are equal when they are identical after every run of white space
@@ -57,14 +92,16 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     cell = F.shiftrightunsigned("key", 64 - DEPTH).cast("int")
     full = {r.cell: r["count"] for r in keyed.select("key").distinct().groupBy(cell.alias("cell")).count().collect()}
     bucket_of = directory(full, bucket_size)
+    owners = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"cell": range(len(bucket_of)), "bucket": bucket_of})))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cell", cell).join(owners, "cell").drop("cell")
 
-    # Grouping by the text itself compares bytes; copies combine before the shuffle.
-    entries = (texts.groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    owner = F.element_at(F.array(*map(F.lit, bucket_of)), cell + 1)
-    index = stage(entries.repartitionById(bucket_of[-1] + 1, owner)
-                  .sortWithinPartitions("key", "text_sha256"), "text-index")
-    return keyed.join(index, ["key", "text_sha256"]).select(
+    entries = chain_texts(texts.select("key", F.col("text").cast("binary").alias("text"), F.col("doc_id").alias("keep_id"),
+                                       F.lit(1).cast("long").alias("group_size")))
+    owned = chain_texts(placed(entries).repartitionById(bucket_of[-1] + 1, F.col("bucket").cast("int")).drop("bucket"))
+    index = stage(placed(owned.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")), "text-index")
+    return placed(keyed).join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

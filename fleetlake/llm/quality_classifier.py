@@ -116,6 +116,7 @@ def classify_quality(docs: DataFrame, labelled: DataFrame, label_col: str = "qua
     """
     known = bounded_sample(labelled.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_label")),
                            max_labelled, id_col).withColumnRenamed(id_col, "_id")
+    docs = docs.select(id_col, text_col)  # other columns may have any name
     sample = docs.join(F.broadcast(known), docs[id_col] == known["_id"]).select(
         F.col("_id"), F.col("_label"), F.col(text_col).alias("_text"))
     model = fit(sample, "_label", "_id", "_text")

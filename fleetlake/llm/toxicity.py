@@ -210,6 +210,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, label_col: str = "toxic
     """
     known = bounded_sample(labelled.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("int").alias("_label")),
                            max_labelled, id_col).withColumnRenamed(id_col, "_id")
+    docs = docs.select(id_col, text_col)  # other columns may have any name
     sample = stage(docs.join(F.broadcast(known), docs[id_col] == known["_id"])
                    .select(F.col("_label").alias("toxic"), F.col(text_col).alias("text")), "toxicity-sample")
     model = fit(sample)
