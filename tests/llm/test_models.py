@@ -135,10 +135,43 @@ def test_texts_are_scored_by_model_and_by_counts(spark, monkeypatch):
     assert lm_scoring.score_texts(docs, F.lit(False)).count() == len(rows)
 
 
-def test_model_probabilities_sum_to_one():
-    words = lm_scoring.Vocabulary(["a", "\n", "b"], np.array([9, 5, 3]), 20, 6)
-    second, first, sums = lm_scoring.start_model(words).tables()
-    chance = np.exp(second[:, None, :] + first[None, :, :] - sums[:, :, None])
-    assert np.allclose(chance.sum(2), 1)
-    # The class for all other words is shared out by smoothed counts, one unseen word included.
-    assert math.isclose(words.rest, (1 + 0.5) * 3 + 0.5)
+def test_probabilities_of_all_words_sum_to_one(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "OWN", 5)  # so that most words share a class
+    monkeypatch.setattr(lm_scoring, "SHARED", 3)
+    monkeypatch.setattr(lm_scoring, "MOST_FREQUENT", 20)
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(30)), None) for i in range(90)], SCHEMA)
+    counts, words = lm_scoring.count_vocabulary(docs, "text")
+    model = lm_scoring.fit(docs, "doc_id", "text", words)
+    second, first, sums, inside, totals = model.tables(words.codes)
+    read, code = words.reader(), words.coder()
+    seen = {r.word: r["count"] for r in counts.collect()}
+    assert words.codes.shape[1] > 1 and math.isclose(
+        words.codes.sum() - 0.5 * words.codes.size, sum(sorted(seen.values())[:-5]) + 0.5 * (len(seen) - 5))
+    for a, b in (("w1", "w2"), ("w33", "new"), ("w50", "w41")):
+        (ca, cb), (_, mb) = code(read(f"{a} {b}".encode())[1][:2])
+        chance = np.exp(second[ca] + first[cb] - sums[ca, cb])
+        assert math.isclose(chance.sum(), 1, rel_tol=1e-4)
+        total = chance[:words.own].sum()
+        for w, n in seen.items():
+            [c], [m] = (x[-1:] for x in code(read(w.encode())[1][:1] if w != "\n" else read(b"")[1]))
+            if c >= words.own:
+                total += chance[c] * (n + 0.5) * np.exp(inside[mb, m] - totals[mb, c - words.own])
+        # One unseen word in every code.
+        unseen = 0.5 * np.exp(inside[mb][None, :] - totals[mb][:, None]).sum(1)
+        assert math.isclose(total + (chance[words.own:] * unseen).sum(), 1, rel_tol=1e-4)
+
+
+def test_rare_words_count_by_place_and_files_do_not_matter(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "OWN", 20)
+    monkeypatch.setattr(lm_scoring, "PART_TOKENS", 2000)
+    rng = random.Random(10)
+    # Every rare word has a follower of its own.
+    pairs = [(f"left{i}", f"right{i}") for i in range(40)]
+    rows = [(i, " ".join(w for _ in range(12) for w in (*rng.choice(pairs), f"w{rng.randrange(20)}")), None) for i in range(800)]
+    rows += [(1000, "w1 left3 right3 w2 left5 right5", None), (1001, "w1 left3 right5 w2 left5 right3", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    first, again = ({r.doc_id: r.score for r in lm_scoring.score_texts(d, F.col("doc_id") < 1000).collect()}
+                    for d in (docs.repartition(7), docs.coalesce(1).orderBy(F.desc("doc_id"))))
+    assert all(math.isclose(first[i], again[i], rel_tol=1e-5) for i in first)
+    assert first[1000] > first[1001] + 0.1
