@@ -11,7 +11,7 @@ from fleetlake.functions.geo import EARTH_RADIUS_KM, haversine_km
 from fleetlake.functions.snapshots import named_image
 
 
-def _nulls_last(*names: str) -> list[Column]:
+def nulls_last(*names: str) -> list[Column]:
     """Fields that order a struct by the named columns, NULLs last."""
     return [c for n in names for c in (F.col(n).isNull().alias(f"no_{n}"), F.col(n).alias(n))]
 
@@ -32,7 +32,7 @@ def incident_camera_evidence(incidents: DataFrame, traffic: DataFrame, snapshots
     incident in its own and the neighbouring slots, so no slot grows with the
     length of the log.  Incidents without time, position or image get NULLs.
     """
-    one = F.min(F.struct(*_nulls_last("timestamp", "latitude", "longitude"))).alias("_i")
+    one = F.min(F.struct(*nulls_last("timestamp", "latitude", "longitude"))).alias("_i")
     incidents = incidents.where("id IS NOT NULL").groupBy(F.col("id").alias("incident_id")).agg(one).select(
         "incident_id", "_i.timestamp", "_i.latitude", "_i.longitude")
     band = math.degrees(within_km / EARTH_RADIUS_KM) * 1.001

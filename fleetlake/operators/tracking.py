@@ -73,16 +73,21 @@ def latest_device_position(pings: DataFrame) -> DataFrame:
     )
 
 
-def device_sessions(pings: DataFrame, gap_s: float = 600.0,
-                    bucket_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Driving sessions: a ping more than ``gap_s`` after the previous one starts a new one."""
+def session_pings(pings: DataFrame, gap_s: float = 600.0,
+                  bucket_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Pings with ``session_no``: a ping more than ``gap_s`` after the previous one starts a new session."""
     b = time_bucket("timestamp", bucket_s)
-    p = previous_values(pings.select("device_id", "timestamp"), ["device_id"], "timestamp",
-                        b, ["timestamp"])
+    p = previous_values(pings, ["device_id"], "timestamp", b, ["timestamp"])
     starts = (F.col("prev_timestamp").isNull()
               | (seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
                  > F.lit(float(gap_s)))).cast("long")
-    p = running_sums(p, ["device_id"], "timestamp", b, {"session_no": starts})
+    return running_sums(p, ["device_id"], "timestamp", b, {"session_no": starts}).drop("prev_timestamp")
+
+
+def device_sessions(pings: DataFrame, gap_s: float = 600.0,
+                    bucket_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Start, end and pings of every driving session."""
+    p = session_pings(pings.select("device_id", "timestamp"), gap_s, bucket_s)
     return p.groupBy("device_id", "session_no").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS
-from fleetlake.operators import air, broker, drift, eta, incidents, joins, quality, together, tracking
+from fleetlake.operators import air, broker, drift, eta, incidents, joins, quality, reports, together, tracking, travel
 from fleetlake.operators.ingest import ingest_common
 from fleetlake.operators.pings import pings
 from fleetlake.plans.common import all_declared, analytic, located_pings, messages, parsed, vehicle_pings
@@ -65,6 +65,18 @@ def vehicles_travelling_together(spark: SparkSession, root: str) -> DataFrame:
     return together.vehicles_travelling_together(stage(located_pings(spark, root), "located-pings"))
 
 
+def area_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Shortest and median minutes between quarter-degree areas, from the trips vehicles drove."""
+    return travel.area_travel_times(stage(vehicle_pings(spark, root, POSITION), "pings"))
+
+
+def merge_incident_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One row per incident, however many vehicles reported it; which report belongs to which
+    incident is written first."""
+    rows = analytic(spark, root, "emergency", ("id", *DEVICE_TIME, "type", *POSITION))
+    return reports.merge_incident_reports(stage(reports.reported_incidents(rows), "reports-by-incident"))
+
+
 def _readings(spark: SparkSession, root: str, value: str, where: str = "true", columns: tuple[str, ...] = ()) -> DataFrame:
     """Weather readings that have a value, one row per device and time, with the value as ``value``."""
     rows = analytic(spark, root, "weather", ("id", *DEVICE_TIME, value, *columns)).where(where)
