@@ -175,3 +175,11 @@ def test_rare_words_count_by_place_and_files_do_not_matter(spark, monkeypatch):
                     for d in (docs.repartition(7), docs.coalesce(1).orderBy(F.desc("doc_id"))))
     assert all(math.isclose(first[i], again[i], rel_tol=1e-5) for i in first)
     assert first[1000] > first[1001] + 0.1
+
+
+def test_classifiers_ignore_other_columns(spark):
+    rows = [(i, f"w{i} rude{i % 2} text", "a", "b", "c") for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "_id", "_label", "_text"])
+    known = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, y int")
+    for score in (quality_classifier.classify_quality, toxicity.score_toxicity):
+        assert score(docs, known, "y").count() == len(rows)
