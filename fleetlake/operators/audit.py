@@ -9,6 +9,8 @@ duplicate keys does not parse into VARIANT and counts as unparseable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,30 @@ from fleetlake.feeds import FEEDS, Feed
 from fleetlake.functions.json_fields import EVENT_TIME_FORMAT, only_value, payload_text
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _type_ok(kind: Column, field: Column) -> Column:
     """Whether a non-null field value (a VARIANT) has the JSON type ``kind`` asks for:
     "integer", "number", "position" (two numbers), "timestamp" (readable as an
     event time: epoch seconds or text in the accepted form) or "string"."""
-    t = F.schema_of_variant(field)
-    is_int = (t == "BIGINT") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|3[0-8]),0\)$")
-    is_number = is_int | t.startswith("DECIMAL") | (t == "DOUBLE")
-    elems = F.try_variant_get(field, "$", "array<variant>")
-    is_position = (t.rlike(r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$")
-                   & (F.array_size(elems) == 2)
-                   & ~F.exists(elems, lambda e: F.is_variant_null(e)))
-    text = F.try_variant_get(field, "$", "string")
-    is_time = (t == "BIGINT") | ((t == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d") & F.try_to_timestamp(
-        text, F.lit(EVENT_TIME_FORMAT)).isNotNull())
-    return (F.when(kind == "integer", is_int).when(kind == "number", is_number)
-            .when(kind == "position", is_position).when(kind == "timestamp", is_time)
-            .otherwise(t == "STRING"))
+    def fits(t: Column) -> Column:
+        is_int = (t == "BIGINT") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|3[0-8]),0\)$")
+        is_number = is_int | t.startswith("DECIMAL") | (t == "DOUBLE")
+        elems = F.try_variant_get(field, "$", "array<variant>")
+        is_position = (t.rlike(r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$")
+                       & (F.array_size(elems) == 2)
+                       & ~F.exists(elems, lambda e: F.is_variant_null(e)))
+        text = F.try_variant_get(field, "$", "string")
+        is_time = (t == "BIGINT") | ((t == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d") & F.try_to_timestamp(
+            text, F.lit(EVENT_TIME_FORMAT)).isNotNull())
+        return (F.when(kind == "integer", is_int).when(kind == "number", is_number)
+                .when(kind == "position", is_position).when(kind == "timestamp", is_time)
+                .otherwise(t == "STRING"))
+
+    return _once(F.schema_of_variant(field), fits)
 
 
 def audit_feed_contract(messages: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
@@ -41,39 +50,39 @@ def audit_feed_contract(messages: DataFrame, feeds: tuple[Feed, ...] = FEEDS) ->
     The log is read once; each message is checked against the key list of its
     topic.  The value is parsed once, into a VARIANT object viewed as a map
     from key to VARIANT value; keys, presence and JSON types all come from
-    that map.
+    that map.  Status and problems come out of a one-element ``explode``, so
+    a filter on the status does not repeat the whole check below it.
     """
     m = messages.where(F.col("topic").isin([f.topic for f in feeds]))
-    m = m.select("topic", "partition", "offset", "timestamp", "key", "value",
-                 payload_text("value").alias("_text"))
+    text = payload_text("value")
     # As an array of one value: text after the value breaks it.
-    values = F.try_variant_get(F.try_parse_json(only_value(F.col("_text"))), "$", "array<variant>")
-    m = m.withColumn("_m", F.try_variant_get(
-        F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0)),
-        "$", "map<string,variant>"))
-    obj = F.col("_m")
+    values = F.try_variant_get(F.try_parse_json(only_value(text)), "$", "array<variant>")
     spec = F.coalesce(*[F.when(F.col("topic") == f.topic, _key_kinds(f)) for f in feeds])
+    no_value = F.col("value").isNull() | (F.length("value") == 0)
 
-    def problem(e: Column) -> Column:
-        fld = F.try_element_at(obj, e["k"])
-        present = fld.isNotNull() & ~F.is_variant_null(fld)
-        return (F.when(~present, F.concat(F.lit("missing:"), e["k"]))
-                .when(~_type_ok(e["kind"], fld), F.concat(F.lit("type:"), e["k"])))
+    def check(obj: Column) -> Column:
+        def problem(e: Column) -> Column:
+            return _once(F.try_element_at(obj, e["k"]), lambda fld: (
+                F.when(fld.isNull() | F.is_variant_null(fld), F.concat(F.lit("missing:"), e["k"]))
+                .when(~_type_ok(e["kind"], fld), F.concat(F.lit("type:"), e["k"]))))
 
-    found = F.array_compact(F.transform(spec, problem))
-    unknown = F.transform(F.array_except(F.map_keys(obj), F.transform(spec, lambda e: e["k"])),
-                          lambda k: F.concat(F.lit("unknown:"), k))
-    all_problems = F.array_sort(F.array_distinct(F.concat(found, unknown)))
-    no_value = F.col("value").isNull() | (F.length("value") == 0)
-    parseable = F.is_valid_utf8("_text") & obj.isNotNull()
-    status = (F.when(no_value, F.lit("no_value"))
-              .when(~parseable, F.lit("unparseable"))
-              .when(F.array_size(all_problems) == 0, F.lit("valid"))
-              .otherwise(F.lit("invalid")))
+        found = F.array_compact(F.transform(spec, problem))
+        unknown = F.transform(F.array_except(F.map_keys(obj), F.transform(spec, lambda e: e["k"])),
+                              lambda k: F.concat(F.lit("unknown:"), k))
+        return _once(F.array_sort(F.array_distinct(F.concat(found, unknown))), lambda problems: F.struct(
+            F.when(F.array_size(problems) == 0, F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
+            problems.alias("problems")))
+
+    def unread(status: str) -> Column:
+        return F.struct(F.lit(status).alias("status"), F.array().cast("array<string>").alias("problems"))
+
+    obj = _once(values, lambda v: F.when(F.size(v) == 1, F.try_variant_get(
+        F.get(v, F.lit(0)), "$", "map<string,variant>")))
+    audited = F.when(no_value, unread("no_value")).otherwise(
+        _once(obj, lambda o: F.when(o.isNull(), unread("unparseable")).otherwise(check(o))))
     return m.select("topic", "partition", "offset", "timestamp", "key", "value",
-                    status.alias("status"),
-                    F.when(no_value | ~parseable, F.array().cast("array<string>"))
-                    .otherwise(all_problems).alias("problems"))
+                    F.explode(F.array(audited)).alias("_a")).select(
+        "topic", "partition", "offset", "timestamp", "key", "value", "_a.status", "_a.problems")
 
 
 def _key_kinds(feed: Feed) -> Column:

@@ -27,6 +27,11 @@ def test_each_message_is_parsed_once_with_only_the_needed_fields(spark, small):
                                                                "speed"}
 
 
+def test_filter_on_the_audit_does_not_parse_again(spark, small):
+    plan = audit.audit_feed_contract(spark, small).where("status != 'valid'")._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("parseJson") == 1
+
+
 BATCH = [ingest.ingest_vehicle_complete, ingest.parse_event_time, analytics.tick_gap_check,
          analytics.device_trip_summary, analytics.feed_lag_stats, analytics.late_message_report,
          analytics.join_feeds, analytics.device_daily_summary, analytics.approx_speed_quantiles,
