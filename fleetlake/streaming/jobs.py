@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.feeds import EMERGENCY, FEEDS, VEHICLE, WEATHER
 from fleetlake.operators.audit import audit_feed_contract
-from fleetlake.operators.ingest import parse_records
+from fleetlake.operators.ingest import COMMON, ingest_common, parse_records
 from fleetlake.operators.incidents import weather_window_aggregates
 from fleetlake.operators.joins import join_feeds
 from fleetlake.operators.pings import pings
@@ -433,7 +433,8 @@ def _late_split(spark: SparkSession, lake: LakeLayout, delay_s: float):
 
     def process(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        parsed = []
+        # Which rows are late shows in the few columns that all feeds share.
+        shared = ingest_common(df, COMMON, keep=("topic", "partition", "offset", "broker_timestamp")).persist()
         try:
             marks = {}
             if batch_id > 0 and _has_batches(spark, progress):
@@ -442,49 +443,34 @@ def _late_split(spark: SparkSession, lake: LakeLayout, delay_s: float):
                     spark.read.schema("topic string, max_event_time timestamp, batch_id long")
                     .parquet(progress).where(F.col("batch_id") < batch_id)
                     .groupBy("topic").agg(F.max("max_event_time").alias("wm")).collect())}
-            late_parts, progress_parts, writes = [], [], []
+            name, wm = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+            writes = []
             for f in FEEDS:
-                prev = marks.get(f.topic)
-                if prev is not None:
-                    wm = F.lit(prev) - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
-                    is_late = F.col("timestamp").isNotNull() & (F.col("timestamp") < wm)
-                else:
-                    wm, is_late = F.lit(None).cast("timestamp"), F.lit(False)
-                rows = parse_records(df.where(F.col("topic") == f.topic), f, "declared",
-                                     keep=("topic", "partition", "offset", "broker_timestamp"))
-                rows = rows.withColumn("_late", is_late).withColumn("_wm", wm).persist()
-                parsed.append(rows)
-                writes.append((rows.where(~F.col("_late")).select(*f.columns("declared")),
-                               lake.data(f)))
-                late_parts.append(rows.where(F.col("_late")).select(
-                    F.lit(f.name).alias("feed"), "topic", "partition", "offset",
-                    "broker_timestamp", "id", "device_id", "timestamp",
-                    F.col("_wm").alias("watermark"),
-                    ((F.unix_micros("_wm") - F.unix_micros("timestamp")) / 1e6).alias("behind_s")))
-                progress_parts.append(rows.agg(F.max("timestamp").alias("max_event_time"))
-                                      .select(F.lit(f.topic).alias("topic"), "max_event_time"))
-            writes.append((_union(late_parts), late))
-            writes.append((_union(progress_parts), progress))
+                rows = parse_records(df.where(F.col("topic") == f.topic), f, "declared")
+                name = F.when(F.col("topic") == f.topic, F.lit(f.name)).otherwise(name)
+                if marks.get(f.topic) is not None:
+                    mark = F.lit(marks[f.topic]) - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
+                    wm = F.when(F.col("topic") == f.topic, mark).otherwise(wm)
+                    rows = rows.where(F.col("timestamp").isNull() | (F.col("timestamp") >= mark))
+                writes.append((rows, lake.data(f)))
+            behind = shared.withColumn("watermark", wm).where(F.col("timestamp") < F.col("watermark"))
+            writes.append((behind.select(
+                name.alias("feed"), "topic", "partition", "offset", "broker_timestamp", "id", "device_id",
+                "timestamp", "watermark",
+                ((F.unix_micros("watermark") - F.unix_micros("timestamp")) / 1e6).alias("behind_s")), late))
+            writes.append((shared.groupBy("topic").agg(F.max("timestamp").alias("max_event_time")), progress))
             # The seven writes are independent Spark jobs; run them side by side.
             with ThreadPoolExecutor(max_workers=len(writes)) as pool:
                 for fut in [pool.submit(write_batch, out, table, batch_id)
                             for out, table in writes]:
                     fut.result()
         finally:
-            for rows in parsed:
-                rows.unpersist()
+            shared.unpersist()
             df.unpersist()
 
     return process
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def land_with_late_side_output(spark: SparkSession, source: str, lake: LakeLayout,
                                delay_s: float = 120.0, max_files_per_trigger: int | None = None,
                                trigger: str | None = None) -> DataFrame:
